@@ -109,28 +109,34 @@ def incremental_daily_leaders(
     """Take arriving trip files one at a time; after each, recompute the leaders
     of every day the file has rows for and upsert them into ``table``.
 
-    Per-file partial totals accumulate under ``totals``, partitioned by day, so a
-    recompute reads only the partitions of the days the file touched. Leaders
+    Per-file partial totals accumulate under ``totals``, partitioned by month; the
+    recompute joins them to the file's (month, day) pairs, so dynamic partition
+    pruning reads only the months the file touched. Leaders
     with a NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps
     the value it had when last written.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        own = f"{totals}/batch={batch_id:012d}"
-        daily_totals(batch).write.mode("overwrite").partitionBy("ride_day").parquet(own)
-        days = spark.read.parquet(own).where(F.col("ride_day").isNotNull()).select("ride_day").distinct()
-        so_far = spark.read.option("basePath", totals).parquet(totals).join(days, "ride_day", "left_semi")
-        day_totals = so_far.groupBy("ride_day", "bike_id").agg(F.sum("total_duration").alias("total"))
-        leaders = rows_at_group_max(day_totals, "ride_day", "total").select(
-            F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration")
-        ).persist()
+        month = F.trunc("ride_day", "month")
+        partial = daily_totals(batch).withColumn("ride_month", month).repartition("ride_month").persist()
+        leaders = None
         try:
+            partial.write.mode("overwrite").partitionBy("ride_month").parquet(f"{totals}/batch={batch_id:012d}")
+            days = partial.where(F.col("ride_day").isNotNull()).select("ride_month", "ride_day").distinct()
+            so_far = spark.read.option("basePath", totals).parquet(totals).join(
+                days, ["ride_month", "ride_day"], "left_semi")
+            day_totals = so_far.groupBy("ride_day", "bike_id").agg(F.sum("total_duration").alias("total"))
+            leaders = rows_at_group_max(day_totals, "ride_day", "total").select(
+                F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration")
+            ).persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
             write_batch(good, table, batch_id)
         finally:
-            leaders.unpersist()
+            partial.unpersist()
+            if leaders is not None:
+                leaders.unpersist()
 
     stream = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=1)
     run_stream(for_each_batch(stream, step, checkpoint), until)

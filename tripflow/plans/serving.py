@@ -66,10 +66,12 @@ def store_leader_messages(
     checkpoint: str,
     starting: str = "earliest",
     until: str | float | None = "available",
+    max_per_trigger: int | None = None,
 ) -> None:
     """Stream leader messages into the keyed table; progress is kept in
-    ``checkpoint`` so a restart resumes without storing anything twice."""
-    stream = stream_topic(spark, topic, starting)
+    ``checkpoint`` so a restart resumes without storing anything twice.
+    ``max_per_trigger`` bounds a micro-batch (offsets on Kafka, files offline)."""
+    stream = stream_topic(spark, topic, starting, max_per_trigger)
     writer = for_each_batch(stream, lambda b, i: store_leader_batch(b, i, table, rejects), checkpoint)
     run_stream(writer, until)
 
