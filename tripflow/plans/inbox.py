@@ -110,8 +110,8 @@ def incremental_daily_leaders(
     of every day the file has rows for and upsert them into ``table``.
 
     Per-file partial totals accumulate under ``totals``, partitioned by month; the
-    recompute joins them to the file's (month, day) pairs, so dynamic partition
-    pruning reads only the months the file touched. Leaders
+    recompute reads only the partitions of the months the file touched, then keeps
+    the file's days with a semi-join. Leaders
     with a NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps
     the value it had when last written.
     """
@@ -123,8 +123,12 @@ def incremental_daily_leaders(
         try:
             partial.write.mode("overwrite").partitionBy("ride_month").parquet(f"{totals}/batch={batch_id:012d}")
             days = partial.where(F.col("ride_day").isNotNull()).select("ride_month", "ride_day").distinct()
-            so_far = spark.read.option("basePath", totals).parquet(totals).join(
-                days, ["ride_month", "ride_day"], "left_semi")
+            # The months one file touches are few (its time span); naming them prunes
+            # the partitions read to those months.
+            months = [F.lit(r.ride_month.isoformat()).cast("date")
+                      for r in days.select("ride_month").distinct().collect()]
+            so_far = (spark.read.option("basePath", totals).parquet(totals)
+                      .where(F.col("ride_month").isin(months)).join(days, ["ride_month", "ride_day"], "left_semi"))
             day_totals = so_far.groupBy("ride_day", "bike_id").agg(F.sum("total_duration").alias("total"))
             leaders = rows_at_group_max(day_totals, "ride_day", "total").select(
                 F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration")
