@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tripflow.operators.aggregate import daily_totals, rows_at_group_max
 from tripflow.functions.numeric import truncate_to_int
@@ -92,6 +93,18 @@ def streaming_daily_totals(
     run_stream(writer, until)
 
 
+# Per-file partial totals as stored under the incremental job's totals folder.
+PARTIAL_TOTALS_SCHEMA = StructType(
+    [
+        StructField("ride_day", DateType(), True),
+        StructField("bike_id", IntegerType(), True),
+        StructField("total_duration", DoubleType(), True),
+        StructField("batch", LongType(), True),
+        StructField("ride_month", DateType(), True),
+    ]
+)
+
+
 def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
     """The keyed leader table written file by file, versioned by micro-batch."""
     return KeyedTable(endpoint, version=("write_batch",))
@@ -110,8 +123,8 @@ def incremental_daily_leaders(
     of every day the file has rows for and upsert them into ``table``.
 
     Per-file partial totals accumulate under ``totals``, partitioned by month; the
-    recompute reads only the partitions of the months the file touched, then keeps
-    the file's days with a semi-join. Leaders
+    recompute lists and reads only the partition folders of the months the file
+    touched, then keeps the file's days with a semi-join. Leaders
     with a NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps
     the value it had when last written.
     """
@@ -123,12 +136,14 @@ def incremental_daily_leaders(
         try:
             partial.write.mode("overwrite").partitionBy("ride_month").parquet(f"{totals}/batch={batch_id:012d}")
             days = partial.where(F.col("ride_day").isNotNull()).select("ride_month", "ride_day").distinct()
-            # The months one file touches are few (its time span); naming them prunes
-            # the partitions read to those months.
-            months = [F.lit(r.ride_month.isoformat()).cast("date")
-                      for r in days.select("ride_month").distinct().collect()]
-            so_far = (spark.read.option("basePath", totals).parquet(totals)
-                      .where(F.col("ride_month").isin(months)).join(days, ["ride_month", "ride_day"], "left_semi"))
+            # The months one file touches are few (its time span); only their
+            # partition folders are listed and read.
+            months = [r.ride_month.isoformat() for r in days.select("ride_month").distinct().collect()]
+            if not months:
+                return
+            so_far = (spark.read.schema(PARTIAL_TOTALS_SCHEMA).option("basePath", totals)
+                      .parquet(*[f"{totals}/batch=*/ride_month={m}" for m in months])
+                      .join(days, ["ride_month", "ride_day"], "left_semi"))
             day_totals = so_far.groupBy("ride_day", "bike_id").agg(F.sum("total_duration").alias("total"))
             leaders = rows_at_group_max(day_totals, "ride_day", "total").select(
                 F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration")
@@ -136,7 +151,7 @@ def incremental_daily_leaders(
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
-            write_batch(good, table, batch_id)
+            write_batch(good, table, batch_id, unique_keys=True)
         finally:
             partial.unpersist()
             if leaders is not None:

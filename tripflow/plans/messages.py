@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tripflow import tables
 from tripflow.functions.json import decode_json, decode_utf8, encode_json
 from tripflow.functions.numeric import INT_MAX, INT_MIN
+from tripflow.operators.transform import flatten_struct
 from tripflow.plans.leaders import daily_leaders
 from tripflow.schemas import LEADER_MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_topic
@@ -27,7 +28,7 @@ LEADER_MESSAGE_FIELDS = ("max_date", "bike_id", "max_duration")
 def decode_messages(messages: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message: the ``keep`` columns, then the decoded fields."""
     data = decode_json(decode_utf8("value"), schema).alias("__m")
-    return messages.select(*keep, data).select(*keep, *[F.col(f"__m.{f.name}").alias(f.name) for f in schema.fields])
+    return flatten_struct(messages.select(*keep, data), "__m", keep)
 
 
 def decode_trip_messages(messages: DataFrame) -> DataFrame:

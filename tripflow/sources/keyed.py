@@ -14,7 +14,6 @@ writes that carry the same timestamp.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,24 +58,18 @@ def scan_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return current_rows(writes, table)
 
 
-def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int) -> None:
+def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int, unique_keys: bool = False) -> None:
     """Upsert one batch of rows carrying the key, value and version columns.
 
     The batch is first reduced to its last write per key, so one key is written
-    once per batch. Offline the batch lands in ``batch=<id>`` and a retried batch
+    once per batch; ``unique_keys`` skips that step for batches that already hold
+    one row per key. Offline the batch lands in ``batch=<id>`` and a retried batch
     replaces its own files only.
     """
-    latest = _latest_writes(batch.select(*table.columns, *table.version), table)
+    rows = batch.select(*table.columns, *table.version)
+    latest = rows if unique_keys else _latest_writes(rows, table)
     ep = table.endpoint
     if not ep.is_files:
         latest.select(*table.columns).write.format(ep.format).options(**ep.options).mode("append").save()
         return
     latest.write.mode("overwrite").parquet(f"{ep.path}/batch={batch_id:012d}")
-
-
-def null_key(df: DataFrame, keys: Sequence[str]):
-    """Column: true when any key column is NULL (such rows cannot be stored)."""
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return cond
