@@ -15,7 +15,8 @@ CSV_TIMESTAMP_FORMAT = "M/d/y H:m"
 
 # Strict form used by the raw line path: month/day/four-digit-year hour:minute with one
 # or two digits for month, day, hour and minute and nothing after the minute.
-LINE_DATETIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+LINE_DATETIME_REGEX = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}"
+LINE_DATETIME_PATTERN = f"^{LINE_DATETIME_REGEX}$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -39,6 +40,20 @@ def parse_time(text: Column | str, fmt: str = CSV_TIMESTAMP_FORMAT) -> Column:
     return F.try_to_timestamp(_col(text), F.lit(fmt))
 
 
+def line_datetime_from_parts(text: Column | str) -> Column:
+    """TIMESTAMP_NTZ from text already known to match the line datetime shape;
+    NULL for impossible dates or times (30 February, hour 24)."""
+    t = _col(text)
+    day_part, time_part = F.substring_index(t, " ", 1), F.substring_index(t, " ", -1)
+    month = F.substring_index(day_part, "/", 1)
+    day = F.substring_index(F.substring_index(day_part, "/", 2), "/", -1)
+    year = F.substring_index(day_part, "/", -1)
+    hour, minute = F.substring_index(time_part, ":", 1), F.substring_index(time_part, ":", -1)
+    return F.try_make_timestamp_ntz(
+        year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"), minute.cast("int"), F.lit(0)
+    )
+
+
 def parse_line_datetime(text: Column | str) -> Column:
     """Naive datetime (TIMESTAMP_NTZ) from 'M/d/yyyy H:m' text, NULL when invalid.
 
@@ -46,11 +61,4 @@ def parse_line_datetime(text: Column | str) -> Column:
     elsewhere, real calendar dates only, nothing after the minute.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LINE_DATETIME_PATTERN, i).cast("int")
-
-    return F.when(
-        t.rlike(LINE_DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    return F.when(t.rlike(LINE_DATETIME_PATTERN), line_datetime_from_parts(t))

@@ -13,6 +13,7 @@ from tripflow.operators.transform import (
     project,
     run_sql,
     set_file_count,
+    spread,
     type_fields,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "rows_at_group_max",
     "run_sql",
     "set_file_count",
+    "spread",
     "type_fields",
 ]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, LongType, StringType, TimestampType
 
+from tripflow.functions.text import split_fields
+
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -37,46 +40,76 @@ def set_file_count(df: DataFrame, files: int | None) -> DataFrame:
     return df if files is None else df.repartition(files)
 
 
-def _typed(text: Column, dtype: DataType, datetime_parser) -> tuple[Column, Column]:
-    """(typed value, is-valid) for one positional text field."""
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame whose scan yields fewer partitions than the session's
+    parallelism, so that CPU-heavy per-row parsing uses every core.
+
+    An input already split into at least that many partitions (the usual case for
+    large tables) is returned unchanged, so no shuffle is added at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+# Unanchored shapes of positional fields by kind; none matches the separator.
+_FIELD_SHAPES = {
+    "decimal": DECIMAL_PATTERN[1:-1],
+    "integer": INTEGER_PATTERN[1:-1],
+    "text": None,
+}
+
+
+def _kind(dtype: DataType) -> str:
     if isinstance(dtype, (FloatType, DoubleType)):
-        ok = text.rlike(DECIMAL_PATTERN)
-        return F.when(ok, text.cast(dtype)), ok
+        return "decimal"
     if isinstance(dtype, (IntegerType, LongType)):
-        value = text.try_cast(dtype)
-        ok = text.rlike(INTEGER_PATTERN) & value.isNotNull()
-        return F.when(ok, value), ok
+        return "integer"
     if isinstance(dtype, TimestampType) or dtype.typeName() == "timestamp_ntz":
-        value = datetime_parser(text)
-        return value, value.isNotNull()
+        return "datetime"
     if isinstance(dtype, StringType):
-        return text, F.lit(True)
+        return "text"
     raise TypeError(f"unsupported field type {dtype}")
 
 
 def type_fields(
     df: DataFrame,
-    fields: str,
+    line: str,
     names: Sequence[str],
     types: Mapping[str, DataType],
-    datetime_parser,
+    datetime_shape: str,
+    datetime_from_text,
+    sep: str = ",",
     valid: str = "valid",
 ) -> DataFrame:
-    """Bind an array of text fields by position to typed columns.
-
-    Positions beyond ``len(names)`` are ignored. Adds a boolean ``valid`` column
-    that is true only when the array is long enough and every typed field parsed;
-    a strict caller fails on invalid rows, a lenient one filters them out.
+    """Split a text line on every separator and bind the fields by position.
+
+    Positions beyond ``len(names)`` are ignored. Adds a boolean ``valid`` column,
+    true only when the line has enough fields and every typed field is well
+    formed: numbers plain decimals (integers for integer types), datetimes of
+    ``datetime_shape`` (a regex) that ``datetime_from_text`` turns into a real
+    value. The shape of the whole line is checked with one regular expression, so
+    a filter on ``valid`` stays cheap. A strict caller fails on invalid rows, a
+    lenient one filters them out.
     """
-    arr = F.col(fields)
-    ok = F.size(arr) >= F.lit(len(names))
-    out = []
+    other = f"[^{re.escape(sep)}]*"
+    shapes, out = [], []
+    fields = split_fields(line, sep)
+    calendar_ok = F.lit(True)
     for i, name in enumerate(names):
-        text = F.get(arr, i)
-        value, field_ok = _typed(text, types.get(name, StringType()), datetime_parser)
-        out.append(value.alias(name))
-        ok = ok & F.coalesce(field_ok, F.lit(False))
-    return df.select("*", *out, ok.alias(valid))
+        kind = _kind(types.get(name, StringType()))
+        text = F.get(fields, i)
+        if kind == "datetime":
+            shapes.append(datetime_shape)
+            value = datetime_from_text(text)
+            calendar_ok = calendar_ok & value.isNotNull()
+        else:
+            shapes.append(_FIELD_SHAPES[kind] or other)
+            value = text if kind == "text" else text.try_cast(types[name])
+        out.append((name, kind, value))
+    shape_ok = F.col(line).rlike("^" + re.escape(sep).join(f"(?:{s})" for s in shapes) + f"(?:{re.escape(sep)}.*)?$")
+    ok = shape_ok & calendar_ok
+    cols = [(v if k == "text" else F.when(shape_ok, v)).alias(n) for n, k, v in out]
+    return df.select("*", *cols, F.coalesce(ok, F.lit(False)).alias(valid))
 
 
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

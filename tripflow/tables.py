@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.operators.transform import spread
 from tripflow.schemas import LEADER_WRITE_SCHEMA, TOPIC_SCHEMA, TRIP_LINE_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.files import scan_parquet
 
@@ -18,13 +19,15 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw CSV trip files as lines: (file_name, arrived, line_no, value)."""
-    return scan_parquet(spark, table_path(tables_dir, "trip_lines"), TRIP_LINE_SCHEMA)
+    """Raw CSV trip files as lines: (file_name, arrived, line_no, value), spread
+    over all cores for parsing."""
+    return spread(scan_parquet(spark, table_path(tables_dir, "trip_lines"), TRIP_LINE_SCHEMA))
 
 
 def topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A recorded message topic: (topic_partition, msg_offset, msg_ts, value)."""
-    return scan_parquet(spark, table_path(tables_dir, name), TOPIC_SCHEMA)
+    """A recorded message topic: (topic_partition, msg_offset, msg_ts, value),
+    spread over all cores for decoding."""
+    return spread(scan_parquet(spark, table_path(tables_dir, name), TOPIC_SCHEMA))
 
 
 def leader_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
