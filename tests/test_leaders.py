@@ -110,3 +110,16 @@ def test_parquet_conversion_keeps_columns_and_refuses_overwrite(spark, tmp_path)
     assert len([f for f in (tmp_path / "trips").iterdir() if f.name.endswith(".parquet")]) == 1
     with pytest.raises(Exception, match="already exists"):
         csv_files.convert_trips_csv_to_parquet(trips, out)
+
+
+def test_days_are_utc_in_any_session_zone(spark):
+    from tripflow.operators.transform import run_sql
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        trips = trips_of(spark, CLEAN_LINES, True)
+        expected = [(D1, "9", 600), (D1, "10", 600), (D2, "9", 90)]
+        assert same_rows(leaders.daily_leaders(trips).collect(), expected)
+        assert same_rows(run_sql(spark, csv_files.DAILY_LEADERS_STATEMENT, trips=trips).collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

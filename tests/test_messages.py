@@ -73,9 +73,12 @@ def test_leader_messages_leave_out_nulls(spark):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_rejects_match_sql(spark, small_tables, odd_tables, which):
+    from tripflow.plans.serving import leader_message_rejects_job
     folder = small_tables if which == "small" else odd_tables
-    assert same_rows(messages.leader_message_rejects_job(spark, folder).collect(),
-                     duckdb_rows(folder, messages.LEADER_MESSAGE_REJECTS_SQL))
+    expected = duckdb_rows(folder, messages.LEADER_MESSAGE_REJECTS_SQL)
+    topic = spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/leader_messages.parquet")
+    assert same_rows(messages.leader_message_rejects(topic).collect(), expected)
+    assert same_rows(leader_message_rejects_job(spark, folder).collect(), expected)
 
 
 def test_leaders_from_trip_messages_keep_text_bikes(spark, small_tables):

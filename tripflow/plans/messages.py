@@ -102,10 +102,6 @@ def decode_leader_messages_job(spark: SparkSession, tables_dir: str) -> DataFram
     return decode_leader_messages(tables.topic_table(spark, tables_dir, "leader_messages"))
 
 
-def leader_message_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leader_message_rejects(tables.topic_table(spark, tables_dir, "leader_messages"))
-
-
 def quarantine_trip_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return empty_trip_messages(tables.topic_table(spark, tables_dir, "trip_messages"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tripflow import tables
 from tripflow.plans.csv_files import convert_trips_csv_to_parquet, trip_files_from_lines
@@ -27,6 +28,14 @@ from tripflow.streaming.sources import stream_topic
 from tripflow.workspace import new_folder
 
 LEADER_COLUMNS = [f.name for f in LEADER_SCHEMA.fields]
+REJECT_SCHEMA = StructType(
+    [
+        StructField("topic_partition", IntegerType(), True),
+        StructField("msg_offset", LongType(), True),
+        StructField("value", StringType(), True),
+        StructField("reason", StringType(), True),
+    ]
+)
 MESSAGE_VERSION = ("write_time", "write_offset", "write_partition")
 
 
@@ -165,6 +174,20 @@ def store_leader_messages_timed_job(spark: SparkSession, tables_dir: str, second
     return _store_job(spark, tables_dir, "earliest", seconds)
 
 
+def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """The messages a store run set aside: topic_partition, msg_offset, value, reason."""
+    return spark.read.schema(REJECT_SCHEMA).option("recursiveFileLookup", "true").parquet(rejects)
+
+
+def leader_message_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the leader topic into a new keyed table; returns the rejects written
+    beside it."""
+    run = ServingFolders(spark, "leader-rejects")
+    store_leader_messages(spark, recorded_topic(tables_dir, "leader_messages"), run.table, run.rejects,
+                          run.checkpoint)
+    return read_rejects(spark, run.rejects)
+
+
 def recorded_leader_table(tables_dir: str) -> KeyedTable:
     """The keyed leader table given by its write log ``leader_writes``."""
     return leader_write_log(file_table(tables.table_path(tables_dir, "leader_writes")))
