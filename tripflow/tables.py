@@ -21,13 +21,13 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw CSV trip files as lines: (file_name, arrived, line_no, value), spread
     over all cores for parsing."""
-    return spread(scan_parquet(spark, table_path(tables_dir, "trip_lines"), TRIP_LINE_SCHEMA))
+    return spread(scan_parquet(spark, table_path(tables_dir, "trip_lines"), TRIP_LINE_SCHEMA), "file_name", "line_no")
 
 
 def topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A recorded message topic: (topic_partition, msg_offset, msg_ts, value),
     spread over all cores for decoding."""
-    return spread(scan_parquet(spark, table_path(tables_dir, name), TOPIC_SCHEMA))
+    return spread(scan_parquet(spark, table_path(tables_dir, name), TOPIC_SCHEMA), "topic_partition", "msg_offset")
 
 
 def leader_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
