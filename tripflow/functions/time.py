@@ -31,12 +31,15 @@ def day_of(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def parse_time(text: Column | str, fmt: str = CSV_TIMESTAMP_FORMAT) -> Column:
-    """Lenient parse of text to a TIMESTAMP; text that does not match gives NULL.
+def parse_time(text: Column | str, fmt: str = CSV_TIMESTAMP_FORMAT, strict: bool = False) -> Column:
+    """Parse text to a TIMESTAMP in the session time zone.
 
-    The session time zone applies, as with Spark's ``try_to_timestamp``; file scans
-    pass ``timeZone`` explicitly instead.
+    Lenient (the default) gives NULL for text that does not match; strict fails
+    the query on such text when ANSI mode is on. File scans pass ``timeZone``
+    explicitly instead.
     """
+    if strict:
+        return F.to_timestamp(_col(text), fmt)
     return F.try_to_timestamp(_col(text), F.lit(fmt))
 
 

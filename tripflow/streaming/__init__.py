@@ -12,6 +12,7 @@ from tripflow.streaming.sinks import (
     for_each_batch,
     preview_stream,
     publish_stream,
+    resume_stream,
     run_stream,
     upsert_stream,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "for_each_batch",
     "preview_stream",
     "publish_stream",
+    "resume_stream",
     "run_stream",
     "stream_csv",
     "stream_topic",

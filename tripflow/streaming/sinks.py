@@ -13,16 +13,21 @@ from tripflow.sources.stores import append_documents
 from tripflow.sources.topic import publish_batch
 
 
+def resume_stream(writer: DataStreamWriter, checkpoint: str) -> DataStreamWriter:
+    """Record progress in ``checkpoint``: a restart continues from the last
+    committed micro-batch, so a rerun adds nothing and new input adds only itself."""
+    return writer.option("checkpointLocation", checkpoint)
+
+
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
     """Hand each micro-batch, with its batch id, to a batch writer."""
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return resume_stream(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def publish_stream(stream: DataFrame, topic: Endpoint, checkpoint: str) -> DataStreamWriter:
     """Publish the ``value`` column of every row; at-least-once, as Kafka's sink."""
     if topic.format == "kafka":
-        return (stream.select("value").writeStream.format("kafka").options(**topic.options)
-                .option("checkpointLocation", checkpoint))
+        return resume_stream(stream.select("value").writeStream.format("kafka").options(**topic.options), checkpoint)
     return for_each_batch(stream.select("value"), lambda batch, _id: publish_batch(batch, topic), checkpoint)
 
 
