@@ -105,6 +105,13 @@ PARTIAL_TOTALS_SCHEMA = StructType(
 )
 
 
+def touched_partitions(files: list[str], column: str) -> list[str]:
+    """Distinct non-NULL values of a partition column named in file paths."""
+    marker = f"/{column}="
+    values = {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
+    return sorted(v for v in values if v != "__HIVE_DEFAULT_PARTITION__")
+
+
 def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
     """The keyed leader table written file by file, versioned by micro-batch."""
     return KeyedTable(endpoint, version=("write_batch",))
@@ -134,11 +141,12 @@ def incremental_daily_leaders(
         partial = daily_totals(batch).withColumn("ride_month", month).repartition("ride_month").persist()
         leaders = None
         try:
-            partial.write.mode("overwrite").partitionBy("ride_month").parquet(f"{totals}/batch={batch_id:012d}")
+            own = f"{totals}/batch={batch_id:012d}"
+            partial.write.mode("overwrite").partitionBy("ride_month").parquet(own)
             days = partial.where(F.col("ride_day").isNotNull()).select("ride_month", "ride_day").distinct()
-            # The months one file touches are few (its time span); only their
-            # partition folders are listed and read.
-            months = [r.ride_month.isoformat() for r in days.select("ride_month").distinct().collect()]
+            # The months one file touches are the partition folders just written;
+            # only those folders are listed and read for the recompute.
+            months = touched_partitions(spark.read.parquet(own).inputFiles(), "ride_month")
             if not months:
                 return
             so_far = (spark.read.schema(PARTIAL_TOTALS_SCHEMA).option("basePath", totals)
