@@ -136,3 +136,24 @@ def test_preview_sink_runs_to_the_end_of_the_inbox(spark, tmp_path):
     query = run_stream(writer)
     assert query.exception() is None
     assert query.lastProgress["numInputRows"] == 6
+
+
+def test_incremental_step_replayed_after_a_crash_counts_once(spark, tmp_path):
+    files = [("a.csv", CLEAN_LINES), ("b.csv", DIRTY_LINES), ("c.csv", CLEAN_LINES)]
+    box = str(tmp_path / "inbox")
+    os.makedirs(box)
+    for i, (name, lines) in enumerate(files):
+        drop(box, name, lines, i)
+    ck = str(tmp_path / "ck")
+    table = inbox.incremental_leader_table(file_table(str(tmp_path / "table")))
+    args = (box, table, str(tmp_path / "rejects"), str(tmp_path / "totals"), ck)
+    inbox.incremental_daily_leaders(spark, *args)
+    done = inbox.read_table(spark, table).collect()
+    # Forget that the last step committed, as if the job died right after writing.
+    last = max(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(ck, "commits", name)):
+            os.remove(os.path.join(ck, "commits", name))
+    inbox.incremental_daily_leaders(spark, *args)
+    assert same_rows(inbox.read_table(spark, table).collect(), done)
+    assert same_rows(done, brute_force_incremental(spark, files))

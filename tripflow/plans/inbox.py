@@ -14,6 +14,7 @@ skips a file or message.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -93,8 +94,9 @@ def streaming_daily_totals(
     run_stream(writer, until)
 
 
-# Per-file partial totals as stored under the incremental job's totals folder.
-PARTIAL_TOTALS_SCHEMA = StructType(
+# Month snapshots of running (day, bike) totals, as stored under the incremental
+# job's totals folder (``batch`` and ``ride_month`` come from the folder names).
+MONTH_TOTALS_SCHEMA = StructType(
     [
         StructField("ride_day", DateType(), True),
         StructField("bike_id", IntegerType(), True),
@@ -103,13 +105,7 @@ PARTIAL_TOTALS_SCHEMA = StructType(
         StructField("ride_month", DateType(), True),
     ]
 )
-
-
-def touched_partitions(files: list[str], column: str) -> list[str]:
-    """Distinct non-NULL values of a partition column named in file paths."""
-    marker = f"/{column}="
-    values = {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
-    return sorted(v for v in values if v != "__HIVE_DEFAULT_PARTITION__")
+MONTH_TOTALS_COLUMNS = ["ride_month", "ride_day", "bike_id", "total_duration"]
 
 
 def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
@@ -117,6 +113,24 @@ def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
     return KeyedTable(endpoint, version=("write_batch",))
 
 
+def latest_snapshots(spark: SparkSession, totals: str, months: list[str], before: int) -> list[str]:
+    """Folders of the newest snapshot of each month written by a batch before ``before``."""
+    pattern = f"{totals}/batch=*/ride_month={{{','.join(months)}}}"
+    try:
+        files = spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(pattern).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    newest: dict[str, int] = {}
+    for f in files:
+        batch = int(f.split("/batch=", 1)[1].split("/", 1)[0])
+        month = f.split("/ride_month=", 1)[1].split("/", 1)[0]
+        if batch < before and batch > newest.get(month, -1):
+            newest[month] = batch
+    return [f"{totals}/batch={b:012d}/ride_month={m}" for m, b in sorted(newest.items())]
+
+
 def incremental_daily_leaders(
     spark: SparkSession,
     inbox: str,
@@ -129,41 +143,46 @@ def incremental_daily_leaders(
     """Take arriving trip files one at a time; after each, recompute the leaders
     of every day the file has rows for and upsert them into ``table``.
 
-    Per-file partial totals accumulate under ``totals``, partitioned by month; the
-    recompute lists and reads only the partition folders of the months the file
-    touched, then keeps the file's days with a semi-join. Leaders
-    with a NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps
-    the value it had when last written.
+    Running totals live under ``totals`` as month snapshots: a step merges the
+    newest earlier snapshot of each month the file touches with the file's own
+    totals and writes the result as that month's new snapshot, so a step reads one
+    folder per touched month however many files came before. A replayed step
+    ignores its own earlier snapshot, so nothing is counted twice. Leaders with a
+    NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps the
+    value it had when last written.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        month = F.trunc("ride_day", "month")
-        partial = daily_totals(batch).withColumn("ride_month", month).repartition("ride_month").persist()
-        leaders = None
+        file_totals = daily_totals(batch).where(F.col("ride_day").isNotNull()).withColumn(
+            "ride_month", F.trunc("ride_day", "month")).persist()
+        merged = leaders = None
         try:
-            own = f"{totals}/batch={batch_id:012d}"
-            partial.write.mode("overwrite").partitionBy("ride_month").parquet(own)
-            days = partial.where(F.col("ride_day").isNotNull()).select("ride_month", "ride_day").distinct()
-            # The months one file touches are the partition folders just written;
-            # only those folders are listed and read for the recompute.
-            months = touched_partitions(spark.read.parquet(own).inputFiles(), "ride_month")
+            months = [r.ride_month.isoformat() for r in file_totals.select("ride_month").distinct().collect()]
             if not months:
                 return
-            so_far = (spark.read.schema(PARTIAL_TOTALS_SCHEMA).option("basePath", totals)
-                      .parquet(*[f"{totals}/batch=*/ride_month={m}" for m in months])
-                      .join(days, ["ride_month", "ride_day"], "left_semi"))
-            day_totals = so_far.groupBy("ride_day", "bike_id").agg(F.sum("total_duration").alias("total"))
-            leaders = rows_at_group_max(day_totals, "ride_day", "total").select(
-                F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration")
-            ).persist()
+            prior = latest_snapshots(spark, totals, months, batch_id)
+            rows = file_totals.select(*MONTH_TOTALS_COLUMNS)
+            if prior:
+                rows = rows.unionByName(
+                    spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*prior)
+                    .select(*MONTH_TOTALS_COLUMNS))
+            merged = rows.groupBy("ride_month", "ride_day", "bike_id").agg(
+                F.sum("total_duration").alias("total_duration")).persist()
+            merged.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(
+                f"{totals}/batch={batch_id:012d}")
+            days = file_totals.select("ride_day").distinct()
+            touched = merged.join(days, "ride_day", "left_semi")
+            leaders = rows_at_group_max(touched, "ride_day", "total_duration").select(
+                F.col("ride_day").alias("max_date"), "bike_id",
+                truncate_to_int("total_duration").alias("max_duration")).persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
             write_batch(good, table, batch_id, unique_keys=True)
         finally:
-            partial.unpersist()
-            if leaders is not None:
-                leaders.unpersist()
+            for frame in (file_totals, merged, leaders):
+                if frame is not None:
+                    frame.unpersist()
 
     stream = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=1)
     run_stream(for_each_batch(stream, step, checkpoint), until)
