@@ -9,7 +9,9 @@ the same batch overwrites; reading applies last-write-wins per key.
 The version of a write orders its columns from most to least significant (a
 write time, then optional tie-breakers). Among writes with an equal version the
 larger value wins and a NULL value beats any number, as Cassandra resolves
-writes that carry the same timestamp.
+writes that carry the same timestamp. Against Cassandra only the key and value
+columns are written: each micro-batch is reduced to its last write per key, and
+batches land in processing order under the store's own write timestamps.
 """
 
 from __future__ import annotations
