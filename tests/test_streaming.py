@@ -119,7 +119,7 @@ def test_incremental_leaders_match_replay(spark, tmp_path):
     for i, (name, lines) in enumerate(files):
         drop(box, name, lines, i)
     run = inbox.InboxFolders(spark, "incremental-test")
-    args = (box, run.table, run.rejects, run.partials, run.checkpoint)
+    args = (box, run.table, run.rejects, run.month_totals, run.checkpoint)
     inbox.incremental_daily_leaders(spark, *args)
     got = inbox.read_table(spark, run.table).collect()
     assert same_rows(got, brute_force_incremental(spark, files))

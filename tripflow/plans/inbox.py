@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tripflow.operators.aggregate import daily_totals, rows_at_group_max
 from tripflow.functions.numeric import truncate_to_int
+from tripflow.operators.aggregate import daily_totals, rows_at_group_max
 from tripflow.plans.messages import decode_trip_messages, recorded_topic, trip_messages
 from tripflow.schemas import TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table
@@ -214,7 +214,7 @@ class InboxFolders:
         self.collection = file_store(f"{root}/collection")
         self.table = incremental_leader_table(file_table(f"{root}/table"))
         self.totals = running_totals_table(file_table(f"{root}/totals"))
-        self.partials = f"{root}/partials"
+        self.month_totals = f"{root}/month-totals"
         self.rejects = f"{root}/rejects"
         self.checkpoint = f"{root}/checkpoint"
         self.archive_checkpoint = f"{root}/archive-checkpoint"
