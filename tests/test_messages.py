@@ -88,3 +88,17 @@ def test_leaders_from_trip_messages_keep_text_bikes(spark, small_tables):
         spark.read.schema(TOPIC_SCHEMA).parquet(f"{small_tables}/trip_messages.parquet"))
     assert same_rows(got.collect(), daily_leaders(decoded).collect())
     assert got.where(F.col("bike_id").rlike("^[0-9]+$") | F.col("bike_id").isNull()).count() == got.count()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_decoders_match_sql(spark, small_tables, odd_tables, which):
+    from tripflow.plans import inbox
+    folder = small_tables if which == "small" else odd_tables
+    checks = [
+        (messages.decode_leader_messages_job, messages.DECODE_LEADER_MESSAGES_SQL),
+        (messages.quarantine_trip_messages_job, messages.QUARANTINE_TRIP_MESSAGES_SQL),
+        (messages.daily_leaders_from_trip_messages_job, messages.DAILY_LEADERS_FROM_TRIP_MESSAGES_SQL),
+        (inbox.archive_trip_messages_job, messages.DECODED_TRIP_MESSAGES_SQL),
+    ]
+    for job, sql in checks:
+        assert same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql)), job.__name__

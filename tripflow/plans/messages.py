@@ -146,3 +146,79 @@ SELECT topic_partition, msg_offset, v AS value,
 FROM f
 WHERE max_date IS NULL OR bike_id IS NULL OR max_duration NOT BETWEEN -2147483648 AND 2147483647
 """
+
+
+# DuckDB statement: leader messages decoded field by field from the JSON text.
+DECODE_LEADER_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT topic_partition, msg_offset, decode(value) AS v FROM leader_messages
+), d AS (
+  SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS obj FROM m
+)
+SELECT topic_partition, msg_offset,
+  CAST(CASE WHEN json_type(obj, '$.max_date') = 'VARCHAR'
+            THEN try_strptime(json_extract_string(obj, '$.max_date'), '%Y-%m-%d') END AS DATE) AS max_date,
+  CASE WHEN json_type(obj, '$.bike_id') IN ('UBIGINT', 'BIGINT')
+       THEN try_cast(json_extract_string(obj, '$.bike_id') AS INTEGER) END AS bike_id,
+  CASE WHEN json_type(obj, '$.max_duration') IN ('UBIGINT', 'BIGINT')
+       THEN try_cast(json_extract_string(obj, '$.max_duration') AS BIGINT) END AS max_duration
+FROM d
+"""
+
+# DuckDB: trip messages as the 11 trip columns, bike_id as text.
+_TRIP_FIELDS_SQL = r"""
+  WITH m AS (
+    SELECT topic_partition, msg_offset, decode(value) AS v FROM trip_messages
+  ), d AS (
+    SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS obj FROM m
+  )
+  SELECT topic_partition, msg_offset, v,
+    CASE WHEN json_type(obj, '$.id') <> 'NULL' THEN json_extract_string(obj, '$.id') END AS id,
+    CASE WHEN json_type(obj, '$.duration') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(obj, '$.duration') AS FLOAT) END AS duration,
+    CASE WHEN json_type(obj, '$.start_date') = 'VARCHAR'
+         THEN try_cast(json_extract_string(obj, '$.start_date') AS TIMESTAMPTZ) END AS start_date,
+    CASE WHEN json_type(obj, '$.start_station_name') <> 'NULL'
+         THEN json_extract_string(obj, '$.start_station_name') END AS start_station_name,
+    CASE WHEN json_type(obj, '$.start_station_id') <> 'NULL'
+         THEN json_extract_string(obj, '$.start_station_id') END AS start_station_id,
+    CASE WHEN json_type(obj, '$.end_date') = 'VARCHAR'
+         THEN try_cast(json_extract_string(obj, '$.end_date') AS TIMESTAMPTZ) END AS end_date,
+    CASE WHEN json_type(obj, '$.end_station_name') <> 'NULL'
+         THEN json_extract_string(obj, '$.end_station_name') END AS end_station_name,
+    CASE WHEN json_type(obj, '$.end_station_id') <> 'NULL'
+         THEN json_extract_string(obj, '$.end_station_id') END AS end_station_id,
+    CASE WHEN json_type(obj, '$.bike_id') <> 'NULL' THEN json_extract_string(obj, '$.bike_id') END AS bike_id,
+    CASE WHEN json_type(obj, '$.subscription_type') <> 'NULL'
+         THEN json_extract_string(obj, '$.subscription_type') END AS subscription_type,
+    CASE WHEN json_type(obj, '$.zip_code') <> 'NULL' THEN json_extract_string(obj, '$.zip_code') END AS zip_code
+  FROM d
+"""
+
+QUARANTINE_TRIP_MESSAGES_SQL = f"""
+SELECT topic_partition, msg_offset, v AS value FROM ({_TRIP_FIELDS_SQL})
+WHERE id IS NULL AND duration IS NULL AND start_date IS NULL AND start_station_name IS NULL
+  AND start_station_id IS NULL AND end_date IS NULL AND end_station_name IS NULL AND end_station_id IS NULL
+  AND bike_id IS NULL AND subscription_type IS NULL AND zip_code IS NULL
+"""
+
+DAILY_LEADERS_FROM_TRIP_MESSAGES_SQL = f"""
+WITH trips AS ({_TRIP_FIELDS_SQL}),
+totals AS (
+  SELECT CAST(timezone('UTC', start_date) AS DATE) AS ride_day, bike_id,
+         sum(CAST(duration AS DOUBLE)) AS total
+  FROM trips GROUP BY ALL
+)
+SELECT ride_day AS max_date, bike_id,
+       CAST(trunc(greatest(least(total, 2147483647), -2147483648)) AS INTEGER) AS max_duration
+FROM totals
+WHERE ride_day IS NOT NULL AND total IS NOT NULL
+QUALIFY total = max(total) OVER (PARTITION BY ride_day)
+"""
+
+DECODED_TRIP_MESSAGES_SQL = f"""
+SELECT id, duration, timezone('UTC', start_date) AS start_date, start_station_name, start_station_id,
+       timezone('UTC', end_date) AS end_date, end_station_name, end_station_id, bike_id, subscription_type,
+       zip_code
+FROM ({_TRIP_FIELDS_SQL})
+"""
