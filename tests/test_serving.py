@@ -120,3 +120,15 @@ def test_store_job_keeps_last_message_per_key(spark, small_tables):
     expected = ok.withColumn("r", F.row_number().over(w)).where("r = 1").select(
         "max_date", "bike_id", F.col("max_duration").cast("int"))
     assert same_rows(got, expected.collect())
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_serving_jobs_match_sql(spark, small_tables, odd_tables, which):
+    folder = small_tables if which == "small" else odd_tables
+    checks = [
+        (serving.store_leader_messages_job, serving.STORE_LEADER_MESSAGES_SQL),
+        (serving.reconcile_leader_table_job, serving.RECONCILE_LEADER_TABLE_SQL),
+        (serving.serve_daily_leaders_job, serving.SERVE_DAILY_LEADERS_SQL),
+    ]
+    for job, sql in checks:
+        assert same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql)), job.__name__

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tripflow import tables
 from tripflow.plans.csv_files import convert_trips_csv_to_parquet, trip_files_from_lines
-from tripflow.plans.leaders import daily_leaders
+from tripflow.plans.leaders import DAILY_LEADERS_SQL, daily_leaders
 from tripflow.plans.messages import decode_messages, leader_reject_reason, publish_daily_leaders, recorded_topic
 from tripflow.schemas import LEADER_MESSAGE_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table, file_topic
@@ -242,3 +242,41 @@ SELECT max_date, bike_id, max_duration FROM cur
 WHERE max_duration IS NULL
    OR max_duration < (SELECT max(m.max_duration) FROM cur m WHERE m.max_date = cur.max_date)
 """
+
+STORE_LEADER_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT topic_partition, msg_offset, msg_ts, decode(value) AS v FROM leader_messages
+), d AS (
+  SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS obj FROM m
+), f AS (
+  SELECT topic_partition, msg_offset, msg_ts,
+    CAST(CASE WHEN json_type(obj, '$.max_date') = 'VARCHAR'
+              THEN try_strptime(json_extract_string(obj, '$.max_date'), '%Y-%m-%d') END AS DATE) AS max_date,
+    CASE WHEN json_type(obj, '$.bike_id') IN ('UBIGINT', 'BIGINT')
+         THEN try_cast(json_extract_string(obj, '$.bike_id') AS INTEGER) END AS bike_id,
+    CASE WHEN json_type(obj, '$.max_duration') IN ('UBIGINT', 'BIGINT')
+         THEN try_cast(json_extract_string(obj, '$.max_duration') AS BIGINT) END AS max_duration
+  FROM d
+)
+SELECT max_date, bike_id, CAST(max_duration AS INTEGER) AS max_duration
+FROM f
+WHERE max_date IS NOT NULL AND bike_id IS NOT NULL
+  AND (max_duration IS NULL OR max_duration BETWEEN -2147483648 AND 2147483647)
+QUALIFY row_number() OVER (PARTITION BY max_date, bike_id
+                           ORDER BY msg_ts DESC, msg_offset DESC, topic_partition DESC,
+                                    max_duration DESC NULLS FIRST) = 1
+"""
+
+SERVE_DAILY_LEADERS_SQL = f"""
+SELECT * FROM ({DAILY_LEADERS_SQL}) WHERE bike_id IS NOT NULL
+"""
+
+RECONCILE_LEADER_TABLE_SQL = f"""
+WITH stored AS ({CURRENT_LEADER_ROWS_SQL}),
+computed AS ({SERVE_DAILY_LEADERS_SQL})
+SELECT coalesce(s.max_date, c.max_date) AS max_date, coalesce(s.bike_id, c.bike_id) AS bike_id,
+       CASE WHEN c.bike_id IS NULL THEN 'stale' WHEN s.bike_id IS NULL THEN 'missing' ELSE 'changed' END AS status,
+       s.max_duration AS stored_duration, c.max_duration AS computed_duration
+FROM stored s FULL OUTER JOIN computed c ON s.max_date = c.max_date AND s.bike_id = c.bike_id
+WHERE s.bike_id IS NULL OR c.bike_id IS NULL OR s.max_duration IS DISTINCT FROM c.max_duration
+"""
