@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tripflow import tables
 from tripflow.functions.json import decode_json, decode_utf8, encode_json
 from tripflow.functions.numeric import INT_MAX, INT_MIN
-from tripflow.operators.transform import flatten_struct
+from tripflow.operators.transform import flatten_struct, spread
 from tripflow.plans.leaders import daily_leaders
 from tripflow.schemas import LEADER_MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_topic
@@ -121,7 +121,7 @@ def publish_daily_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def publish_trips_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every trip to a new topic; returns the message texts."""
     topic = file_topic(new_folder(spark, "trip-topic"))
-    publish_trips(tables.trips(spark, tables_dir), topic)
+    publish_trips(spread(tables.trips(spark, tables_dir), "id", "start_date", "bike_id"), topic)
     return message_text(spark, topic)
 
 
