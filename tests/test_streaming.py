@@ -157,3 +157,13 @@ def test_incremental_step_replayed_after_a_crash_counts_once(spark, tmp_path):
     inbox.incremental_daily_leaders(spark, *args)
     assert same_rows(inbox.read_table(spark, table).collect(), done)
     assert same_rows(done, brute_force_incremental(spark, files))
+
+
+def test_empty_inbox_gives_empty_tables(spark, tmp_path):
+    box = str(tmp_path / "inbox")
+    os.makedirs(box)
+    run = inbox.InboxFolders(spark, "empty-inbox")
+    inbox.incremental_daily_leaders(spark, box, run.table, run.rejects, run.month_totals, run.checkpoint)
+    inbox.streaming_daily_totals(spark, box, run.totals, run.checkpoint + "-totals")
+    assert inbox.read_table(spark, run.table).count() == 0
+    assert inbox.read_table(spark, run.totals).columns == ["ride_day", "bike_id", "total_duration"]

@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Struc
 from tripflow.functions.numeric import truncate_to_int
 from tripflow.operators.aggregate import daily_totals, rows_at_group_max
 from tripflow.plans.messages import decode_trip_messages, recorded_topic, trip_messages
-from tripflow.schemas import TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
+from tripflow.schemas import DAILY_TOTAL_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table
 from tripflow.sources.keyed import KeyedTable, scan_keyed_table, write_batch
 from tripflow.sources.stores import append_documents, read_documents
@@ -74,7 +74,8 @@ def tail_trip_messages(
 
 def running_totals_table(endpoint: Endpoint) -> KeyedTable:
     """Running totals keyed by (ride_day, bike_id), versioned by micro-batch."""
-    return KeyedTable(endpoint, keys=("ride_day", "bike_id"), values=("total_duration",), version=("write_batch",))
+    return KeyedTable(endpoint, keys=("ride_day", "bike_id"), values=("total_duration",), version=("write_batch",),
+                      schema=DAILY_TOTAL_SCHEMA)
 
 
 def streaming_daily_totals(
@@ -110,7 +111,7 @@ MONTH_TOTALS_COLUMNS = ["ride_month", "ride_day", "bike_id", "total_duration"]
 
 def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
     """The keyed leader table written file by file, versioned by micro-batch."""
-    return KeyedTable(endpoint, version=("write_batch",))
+    return KeyedTable(endpoint, version=("write_batch",), schema=LEADER_SCHEMA)
 
 
 def latest_snapshots(spark: SparkSession, totals: str, months: list[str], before: int) -> list[str]:

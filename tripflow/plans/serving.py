@@ -41,12 +41,12 @@ MESSAGE_VERSION = ("write_time", "write_offset", "write_partition")
 
 def leader_table(endpoint: Endpoint) -> KeyedTable:
     """The keyed leader table as written by :func:`store_leader_messages`."""
-    return KeyedTable(endpoint, version=MESSAGE_VERSION)
+    return KeyedTable(endpoint, version=MESSAGE_VERSION, schema=LEADER_SCHEMA)
 
 
 def leader_write_log(endpoint: Endpoint) -> KeyedTable:
     """A keyed leader table given as a log of writes versioned by ``write_time``."""
-    return KeyedTable(endpoint, version=("write_time",))
+    return KeyedTable(endpoint, version=("write_time",), schema=LEADER_SCHEMA)
 
 
 def store_leader_batch(batch: DataFrame, batch_id: int, table: KeyedTable, rejects: str) -> None:

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.operators.aggregate import latest_by_key
 from tripflow.sources.endpoints import Endpoint
@@ -33,6 +35,7 @@ class KeyedTable:
     keys: tuple[str, ...] = ("max_date", "bike_id")
     values: tuple[str, ...] = ("max_duration",)
     version: tuple[str, ...] = ("write_time",)
+    schema: StructType | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -52,11 +55,20 @@ def current_rows(writes: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def scan_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """Full scan of the table's current rows."""
+    """Full scan of the table's current rows.
+
+    An offline table that was never written is empty; that needs ``schema``, the
+    schema of the current rows.
+    """
     ep = table.endpoint
     if not ep.is_files:
         return spark.read.format(ep.format).options(**ep.options).load().select(*table.columns)
-    writes = spark.read.options(**ep.options).option("recursiveFileLookup", "true").parquet(ep.path)
+    try:
+        writes = spark.read.options(**ep.options).option("recursiveFileLookup", "true").parquet(ep.path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND" and table.schema is not None:
+            return spark.createDataFrame([], table.schema)
+        raise
     return current_rows(writes, table)
 
 
