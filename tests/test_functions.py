@@ -86,3 +86,11 @@ def test_decode_json_nulls_only_bad_fields(spark):
         (None, 3, 1),
         (None, None, None),
     ]
+
+
+def test_decode_json_can_keep_corrupt_text(spark):
+    # Invented message texts: one clean, one cut off, one not JSON.
+    df = spark.createDataFrame([('{"bike_id":9}',), ('{"bike_id":',), ("not json",)], "v string")
+    got = df.select(decode_json("v", LEADER_MESSAGE_SCHEMA, corrupt_column="_corrupt").alias("m")).select(
+        "m.bike_id", "m._corrupt").collect()
+    assert [tuple(r) for r in got] == [(9, None), (None, '{"bike_id":'), (None, "not json")]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Options shared by encoding and decoding: timestamps in UTC, written
 # yyyy-MM-ddTHH:mm:ss.SSSZ; NULL fields are left out of encoded objects.
@@ -28,11 +28,16 @@ def decode_utf8(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def decode_json(c: Column | str, schema: StructType) -> Column:
+def decode_json(c: Column | str, schema: StructType, corrupt_column: str | None = None) -> Column:
     """JSON text to a struct; never drops a row.
 
     Missing, null, mistyped or invalid fields are NULL while the other fields keep
     their values; unknown fields are ignored; anything that is not a JSON object
-    yields NULL for every field.
+    yields NULL for every field. With ``corrupt_column``, the struct gains a text
+    field of that name holding the raw text of records that did not parse cleanly.
     """
-    return F.from_json(_col(c), schema, {**JSON_OPTIONS, "mode": "PERMISSIVE"})
+    options = {**JSON_OPTIONS, "mode": "PERMISSIVE"}
+    if corrupt_column is not None:
+        schema = StructType([*schema.fields, StructField(corrupt_column, StringType(), True)])
+        options["columnNameOfCorruptRecord"] = corrupt_column
+    return F.from_json(_col(c), schema, options)
