@@ -167,3 +167,34 @@ def test_empty_inbox_gives_empty_tables(spark, tmp_path):
     inbox.streaming_daily_totals(spark, box, run.totals, run.checkpoint + "-totals")
     assert inbox.read_table(spark, run.table).count() == 0
     assert inbox.read_table(spark, run.totals).columns == ["ride_day", "bike_id", "total_duration"]
+
+
+def test_incremental_leaders_ignore_files_per_micro_batch(spark, tmp_path):
+    late = [CLEAN_LINES[0], "40,650,3/1/2021 12:00,Alder,1,3/1/2021 12:30,Birch,2,11,Customer,1",
+            "41,5,3/4/2021 12:00,Alder,1,3/4/2021 12:30,Birch,2,12,Customer,1"]
+    files = [("a.csv", CLEAN_LINES), ("b.csv", DIRTY_LINES), ("c.csv", late), ("d.csv", CLEAN_LINES)]
+    box = str(tmp_path / "inbox")
+    os.makedirs(box)
+    for i, (name, lines) in enumerate(files):
+        drop(box, name, lines, i)
+    expected = brute_force_incremental(spark, files)
+    for per_batch in (1, 2, None):
+        run = inbox.InboxFolders(spark, f"per-batch-{per_batch}")
+        inbox.incremental_daily_leaders(spark, box, run.table, run.rejects, run.month_totals, run.checkpoint,
+                                        max_files_per_trigger=per_batch)
+        assert same_rows(inbox.read_table(spark, run.table).collect(), expected), per_batch
+
+
+def test_covering_nodes_tile_every_range(spark):
+    from pyspark.sql import functions as F
+    from tripflow.plans.inbox import _covering_nodes
+    levels = 4
+    ranges = [(s, e) for s in range(0, 15) for e in range(s + 1, 16)]
+    df = spark.createDataFrame(ranges, "s int, e int").select(
+        "s", "e", _covering_nodes(F.col("s"), F.col("e"), levels).alias("nodes"))
+    for row in df.collect():
+        covered = []
+        for n in row.nodes:
+            covered += range(n.node << n.level, (n.node + 1) << n.level)
+        assert sorted(covered) == list(range(row.s, row.e)), (row.s, row.e)
+        assert len(row.nodes) <= 2 * (levels + 1)

@@ -15,11 +15,12 @@ skips a file or message.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tripflow.functions.numeric import truncate_to_int
+from tripflow.functions.time import day_of
 from tripflow.operators.aggregate import daily_totals, rows_at_group_max
 from tripflow.plans.messages import decode_trip_messages, recorded_topic, trip_messages
 from tripflow.schemas import DAILY_TOTAL_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
@@ -132,6 +133,83 @@ def latest_snapshots(spark: SparkSession, totals: str, months: list[str], before
     return [f"{totals}/batch={b:012d}/ride_month={m}" for m, b in sorted(newest.items())]
 
 
+def _covering_nodes(start: Column, end: Column, levels: int) -> Column:
+    """The canonical segment-tree nodes (level, node) that exactly cover the steps
+    [start, end): at most two per level, so O(log n) rows per range."""
+    nodes = []
+    for level in range(levels + 1):
+        lo = F.shiftright(start + F.lit((1 << level) - 1), level)
+        hi = F.shiftright(end, level)
+        nodes.append(F.when((lo < hi) & (lo % 2 == 1), F.struct(F.lit(level).alias("level"), lo.alias("node"))))
+        nodes.append(F.when((lo < hi) & (hi % 2 == 1), F.struct(F.lit(level).alias("level"), (hi - 1).alias("node"))))
+    return F.filter(F.array(*nodes), lambda n: n.isNotNull())
+
+
+def _path_nodes(step: Column, levels: int) -> Column:
+    """The nodes (level, node) on the path from a step's leaf to the root."""
+    return F.array(*[F.struct(F.lit(level).alias("level"), F.shiftright(step, level).alias("node"))
+                     for level in range(levels + 1)])
+
+
+def leaders_after_each_file(partials: DataFrame, prior: DataFrame, files: int) -> DataFrame:
+    """Each day's leaders as they stand after every file that touches the day,
+    reduced to the last value written per (day, bike).
+
+    ``partials`` holds one total ``p`` per (ride_day, bike_id, step), ``step`` being
+    the file's place (1..``files``) in arrival order; ``prior`` holds the running
+    totals before the first of these files. A bike's running total is constant
+    between the files that touch it, which gives one interval of steps per
+    (bike, touch). A day's largest total after step i is then a range maximum over
+    the intervals alive at i, and a bike led during an interval exactly when the
+    smallest of those maxima over the interval's query steps equals its total.
+    Both range queries go through a segment tree over the steps, so every interval
+    and step emits O(log files) rows: no pairs of bikes and steps are formed.
+    Returns max_date, bike_id and max_duration (the total when last a leader).
+    """
+    levels = max(1, (files + 1).bit_length())
+    by_bike = Window.partitionBy("ride_day", "bike_id").orderBy("step")
+    running = by_bike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    touch = partials.select(
+        "ride_day", "bike_id", "step",
+        F.sum("p").over(running).alias("cum"), F.count("p").over(running).alias("seen"),
+        F.coalesce(F.lead("step").over(by_bike), F.lit(files + 1)).alias("until"),
+    ).alias("t")
+    before = prior.alias("b")
+    same_bike = (F.col("t.ride_day") == F.col("b.ride_day")) & F.col("t.bike_id").eqNullSafe(F.col("b.bike_id"))
+    touched = touch.join(before, same_bike, "left").select(
+        F.col("t.ride_day").alias("ride_day"), F.col("t.bike_id").alias("bike_id"),
+        F.col("t.step").alias("start"), F.col("t.until").alias("end"),
+        F.when(F.col("b.prior").isNull() & (F.col("t.seen") == 0), F.lit(None).cast("double"))
+        .otherwise(F.coalesce(F.col("b.prior"), F.lit(0.0)) + F.coalesce(F.col("t.cum"), F.lit(0.0))).alias("total"),
+    )
+    first = partials.groupBy("ride_day", "bike_id").agg(F.min("step").alias("first")).alias("f")
+    before_first = prior.alias("b").join(
+        first, (F.col("b.ride_day") == F.col("f.ride_day")) & F.col("b.bike_id").eqNullSafe(F.col("f.bike_id")), "left"
+    ).select(
+        F.col("b.ride_day").alias("ride_day"), F.col("b.bike_id").alias("bike_id"), F.lit(0).alias("start"),
+        F.coalesce(F.col("f.first"), F.lit(files + 1)).alias("end"), F.col("b.prior").alias("total"),
+    )
+    intervals = touched.unionByName(before_first).where(F.col("total").isNotNull())
+    spans = intervals.select("ride_day", "bike_id", "start", "total",
+                             F.explode(_covering_nodes(F.col("start"), F.col("end"), levels)).alias("n")) \
+        .select("ride_day", "bike_id", "start", "total", "n.level", "n.node")
+    node_max = spans.groupBy("ride_day", "level", "node").agg(F.max("total").alias("node_max"))
+    queries = partials.select("ride_day", "step").distinct()
+    day_max = (queries.select("ride_day", "step", F.explode(_path_nodes(F.col("step"), levels)).alias("n"))
+               .select("ride_day", "step", "n.level", "n.node")
+               .join(node_max, ["ride_day", "level", "node"])
+               .groupBy("ride_day", "step").agg(F.max("node_max").alias("day_max")))
+    node_min = (day_max.select("ride_day", "day_max", F.explode(_path_nodes(F.col("step"), levels)).alias("n"))
+                .select("ride_day", "day_max", "n.level", "n.node")
+                .groupBy("ride_day", "level", "node").agg(F.min("day_max").alias("node_min")))
+    led = (spans.join(node_min, ["ride_day", "level", "node"])
+           .groupBy("ride_day", "bike_id", "start", "total").agg(F.min("node_min").alias("lowest_max"))
+           .where(F.col("lowest_max") == F.col("total")))
+    last = Window.partitionBy("ride_day", "bike_id").orderBy(F.col("start").desc())
+    return led.withColumn("__r", F.row_number().over(last)).where(F.col("__r") == 1).select(
+        F.col("ride_day").alias("max_date"), "bike_id", truncate_to_int("total").alias("max_duration"))
+
+
 def incremental_daily_leaders(
     spark: SparkSession,
     inbox: str,
@@ -140,53 +218,66 @@ def incremental_daily_leaders(
     totals: str,
     checkpoint: str,
     until: str | float | None = "available",
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Take arriving trip files one at a time; after each, recompute the leaders
-    of every day the file has rows for and upsert them into ``table``.
-
-    Running totals live under ``totals`` as month snapshots: a step merges the
-    newest earlier snapshot of each month the file touches with the file's own
-    totals and writes the result as that month's new snapshot, so a step reads one
-    folder per touched month however many files came before. A replayed step
-    ignores its own earlier snapshot, so nothing is counted twice. Leaders with a
-    NULL bike go to ``rejects``. Nothing is deleted: a former leader keeps the
-    value it had when last written.
+    """Take arriving trip files one at a time, in order of arrival (modification
+    time, then file name); after each, recompute the leaders of every day the file
+    has rows for and upsert them into ``table``.
+
+    A micro-batch may hold many files: :func:`leaders_after_each_file` gives, in
+    one pass, exactly the writes that taking its files one by one would make.
+    Running totals live under ``totals`` as month snapshots: a micro-batch merges
+    the newest earlier snapshot of each month it touches with its files' totals
+    and writes that month's new snapshot, so it reads one folder per touched
+    month however many files came before; a replayed micro-batch ignores its own
+    earlier snapshot. Leaders with a NULL bike go to ``rejects``. Nothing is
+    deleted: a former leader keeps the value it had when last written.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        file_totals = daily_totals(batch).where(F.col("ride_day").isNotNull()).withColumn(
-            "ride_month", F.trunc("ride_day", "month")).persist()
-        merged = leaders = None
+        order = batch.select("__file", "__mtime").distinct().withColumn(
+            "step", F.row_number().over(Window.orderBy("__mtime", "__file")))
+        partials = (batch.join(order, ["__file", "__mtime"])
+                    .groupBy(day_of("start_date").alias("ride_day"), "bike_id", "step")
+                    .agg(F.sum(F.col("duration").cast("double")).alias("p"))
+                    .where(F.col("ride_day").isNotNull())
+                    .withColumn("ride_month", F.trunc("ride_day", "month")).persist())
+        leaders = None
         try:
-            months = [r.ride_month.isoformat() for r in file_totals.select("ride_month").distinct().collect()]
-            if not months:
+            summary = partials.agg(F.collect_set(F.col("ride_month").cast("string")).alias("months"),
+                                   F.max("step").alias("files")).first()
+            if summary is None or not summary.months:
                 return
-            prior = latest_snapshots(spark, totals, months, batch_id)
-            rows = file_totals.select(*MONTH_TOTALS_COLUMNS)
-            if prior:
-                rows = rows.unionByName(
-                    spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*prior)
-                    .select(*MONTH_TOTALS_COLUMNS))
-            merged = rows.groupBy("ride_month", "ride_day", "bike_id").agg(
-                F.sum("total_duration").alias("total_duration")).persist()
-            merged.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(
+            months, files = sorted(summary.months), int(summary.files)
+            prior_files = latest_snapshots(spark, totals, months, batch_id)
+            month_rows = partials.groupBy("ride_month", "ride_day", "bike_id").agg(F.sum("p").alias("total_duration"))
+            prior = None
+            if prior_files:
+                earlier = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*prior_files)
+                           .select(*MONTH_TOTALS_COLUMNS))
+                month_rows = month_rows.unionByName(earlier)
+                prior = earlier.join(partials.select("ride_day").distinct(), "ride_day", "left_semi").select(
+                    "ride_day", "bike_id", F.col("total_duration").alias("prior"))
+            if prior is None:
+                prior = spark.createDataFrame([], "ride_day date, bike_id int, prior double")
+            snapshot = month_rows.groupBy("ride_month", "ride_day", "bike_id").agg(
+                F.sum("total_duration").alias("total_duration"))
+            snapshot.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(
                 f"{totals}/batch={batch_id:012d}")
-            days = file_totals.select("ride_day").distinct()
-            touched = merged.join(days, "ride_day", "left_semi")
-            leaders = rows_at_group_max(touched, "ride_day", "total_duration").select(
-                F.col("ride_day").alias("max_date"), "bike_id",
-                truncate_to_int("total_duration").alias("max_duration")).persist()
+            leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior,
+                                              files).persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
             write_batch(good, table, batch_id, unique_keys=True)
         finally:
-            for frame in (file_totals, merged, leaders):
-                if frame is not None:
-                    frame.unpersist()
+            partials.unpersist()
+            if leaders is not None:
+                leaders.unpersist()
 
-    stream = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=1)
-    run_stream(for_each_batch(stream, step, checkpoint), until)
+    files = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=max_files_per_trigger).select(
+        "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.file_modification_time").alias("__mtime"))
+    run_stream(for_each_batch(files, step, checkpoint), until)
 
 
 def archive_trip_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
