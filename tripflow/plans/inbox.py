@@ -262,10 +262,18 @@ def incremental_daily_leaders(
                 prior = spark.createDataFrame([], "ride_day date, bike_id int, prior double")
             snapshot = month_rows.groupBy("ride_month", "ride_day", "bike_id").agg(
                 F.sum("total_duration").alias("total_duration"))
-            snapshot.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(
-                f"{totals}/batch={batch_id:012d}")
-            leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior,
-                                              files).persist()
+            own = f"{totals}/batch={batch_id:012d}"
+            snapshot.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(own)
+            if files == 1:
+                # One file: its days' leaders are simply the maxima of the new totals.
+                touched = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(own)
+                           .join(partials.select("ride_day").distinct(), "ride_day", "left_semi"))
+                leaders = rows_at_group_max(touched, "ride_day", "total_duration").select(
+                    F.col("ride_day").alias("max_date"), "bike_id",
+                    truncate_to_int("total_duration").alias("max_duration"))
+            else:
+                leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior, files)
+            leaders = leaders.persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
