@@ -96,8 +96,8 @@ def streaming_daily_totals(
     run_stream(writer, until)
 
 
-# Month snapshots of running (day, bike) totals, as stored under the incremental
-# job's totals folder (``batch`` and ``ride_month`` come from the folder names).
+# Month snapshots of running (day, bike) totals, stored under the incremental job's
+# totals folder as ride_month=<month>/batch=<micro-batch> (both from folder names).
 MONTH_TOTALS_SCHEMA = StructType(
     [
         StructField("ride_day", DateType(), True),
@@ -117,7 +117,7 @@ def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
 
 def latest_snapshots(spark: SparkSession, totals: str, months: list[str], before: int) -> list[str]:
     """Folders of the newest snapshot of each month written by a batch before ``before``."""
-    pattern = f"{totals}/batch=*/ride_month={{{','.join(months)}}}"
+    pattern = f"{totals}/ride_month={{{','.join(months)}}}/batch=*"
     try:
         files = spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(pattern).inputFiles()
     except AnalysisException as exc:
@@ -130,7 +130,7 @@ def latest_snapshots(spark: SparkSession, totals: str, months: list[str], before
         month = f.split("/ride_month=", 1)[1].split("/", 1)[0]
         if batch < before and batch > newest.get(month, -1):
             newest[month] = batch
-    return [f"{totals}/batch={b:012d}/ride_month={m}" for m, b in sorted(newest.items())]
+    return [f"{totals}/ride_month={m}/batch={b}" for m, b in sorted(newest.items())]
 
 
 def _covering_nodes(start: Column, end: Column, levels: int) -> Column:
@@ -262,11 +262,13 @@ def incremental_daily_leaders(
                 prior = spark.createDataFrame([], "ride_day date, bike_id int, prior double")
             snapshot = month_rows.groupBy("ride_month", "ride_day", "bike_id").agg(
                 F.sum("total_duration").alias("total_duration"))
-            own = f"{totals}/batch={batch_id:012d}"
-            snapshot.repartition("ride_month").write.mode("overwrite").partitionBy("ride_month").parquet(own)
+            (snapshot.withColumn("batch", F.lit(batch_id).cast("long")).repartition("ride_month")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ride_month", "batch").parquet(totals))
             if files == 1:
                 # One file: its days' leaders are simply the maxima of the new totals.
-                touched = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(own)
+                own = [f"{totals}/ride_month={m}/batch={batch_id}" for m in months]
+                touched = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*own)
                            .join(partials.select("ride_day").distinct(), "ride_day", "left_semi"))
                 leaders = rows_at_group_max(touched, "ride_day", "total_duration").select(
                     F.col("ride_day").alias("max_date"), "bike_id",
