@@ -235,12 +235,15 @@ def incremental_daily_leaders(
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        order = batch.select("__file", "__mtime").distinct().withColumn(
-            "step", F.row_number().over(Window.orderBy("__mtime", "__file")))
-        partials = (batch.join(order, ["__file", "__mtime"])
-                    .groupBy(day_of("start_date").alias("ride_day"), "bike_id", "step")
+        # One pass over the files: totals per (file, day, bike); the files that touch
+        # a day are then numbered in arrival order.
+        per_file = (batch.groupBy("__file", "__mtime", day_of("start_date").alias("ride_day"), "bike_id")
                     .agg(F.sum(F.col("duration").cast("double")).alias("p"))
-                    .where(F.col("ride_day").isNotNull())
+                    .where(F.col("ride_day").isNotNull()))
+        order = per_file.select("__file", "__mtime").distinct().withColumn(
+            "step", F.row_number().over(Window.orderBy("__mtime", "__file")))
+        partials = (per_file.join(order, ["__file", "__mtime"])
+                    .select("ride_day", "bike_id", "step", "p")
                     .withColumn("ride_month", F.trunc("ride_day", "month")).persist())
         leaders = None
         try:
