@@ -132,3 +132,15 @@ def test_serving_jobs_match_sql(spark, small_tables, odd_tables, which):
     ]
     for job, sql in checks:
         assert same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql)), job.__name__
+
+
+def test_timed_store_stops_and_keeps_what_it_stored(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # Invented leader messages for the test.
+    write_topic_file(spark, topic, [msg(0, 0, 5, '{"max_date":"2021-03-01","bike_id":9,"max_duration":600}'),
+                                    msg(0, 1, 6, '{"max_date":"2021-03-01","bike_id":9,"max_duration":700}')])
+    table = serving.leader_table(file_table(str(tmp_path / "table")))
+    serving.store_leader_messages(spark, file_topic(topic), table, str(tmp_path / "rej"), str(tmp_path / "ck"),
+                                  until=8)
+    assert not spark.streams.active
+    assert [tuple(r) for r in scan_keyed_table(spark, table).collect()] == [(D, 9, 700)]
