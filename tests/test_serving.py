@@ -144,3 +144,16 @@ def test_timed_store_stops_and_keeps_what_it_stored(spark, tmp_path):
                                   until=8)
     assert not spark.streams.active
     assert [tuple(r) for r in scan_keyed_table(spark, table).collect()] == [(D, 9, 700)]
+
+
+def test_store_from_latest_keeps_only_newer_messages(spark, tmp_path):
+    from datetime import timedelta
+    topic = str(tmp_path / "topic")
+    later = datetime.now() + timedelta(days=1)
+    # Invented leader messages: one produced long ago, one after the stream starts.
+    write_topic_file(spark, topic, [msg(0, 0, 5, '{"max_date":"2021-03-01","bike_id":9,"max_duration":600}'),
+                                    (0, 1, later, b'{"max_date":"2021-03-01","bike_id":10,"max_duration":7}')])
+    table = serving.leader_table(file_table(str(tmp_path / "table")))
+    serving.store_leader_messages(spark, file_topic(topic), table, str(tmp_path / "rej"), str(tmp_path / "ck"),
+                                  starting="latest")
+    assert [tuple(r) for r in scan_keyed_table(spark, table).collect()] == [(D, 10, 7)]
