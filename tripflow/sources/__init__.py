@@ -12,13 +12,25 @@ from tripflow.sources.files import (
     write_lines,
     write_parquet,
 )
+from tripflow.sources.keyed import KeyedTable, current_rows, scan_keyed_table, write_batch
+from tripflow.sources.stores import append_documents, read_documents, replace_index
+from tripflow.sources.topic import publish_batch, read_topic
 
 __all__ = [
     "Endpoint",
+    "KeyedTable",
+    "append_documents",
     "csv_from_lines",
+    "current_rows",
+    "publish_batch",
+    "read_documents",
+    "read_topic",
+    "replace_index",
     "scan_csv",
+    "scan_keyed_table",
     "scan_lines",
     "scan_parquet",
+    "write_batch",
     "write_csv",
     "write_lines",
     "write_parquet",
