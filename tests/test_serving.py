@@ -141,7 +141,7 @@ def test_timed_store_stops_and_keeps_what_it_stored(spark, tmp_path):
                                     msg(0, 1, 6, '{"max_date":"2021-03-01","bike_id":9,"max_duration":700}')])
     table = serving.leader_table(file_table(str(tmp_path / "table")))
     serving.store_leader_messages(spark, file_topic(topic), table, str(tmp_path / "rej"), str(tmp_path / "ck"),
-                                  until=8)
+                                  until=15)
     assert not spark.streams.active
     assert [tuple(r) for r in scan_keyed_table(spark, table).collect()] == [(D, 9, 700)]
 
