@@ -42,6 +42,7 @@ def test_single_winner_tie_rule_follows_the_bike_type(spark):
 
 
 def test_null_bike_ranks_last_among_tied(spark):
+    # Invented trips: a NULL bike tied with bike 4, and a NULL bike alone.
     df = spark.createDataFrame(
         [("1", 5.0, D1, None), ("2", 5.0, D1, 4), ("3", 5.0, D2, None)],
         "id string, duration float, d date, bike_id int",

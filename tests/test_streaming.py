@@ -109,6 +109,7 @@ def brute_force_incremental(spark, files):
 
 
 def test_incremental_leaders_match_replay(spark, tmp_path):
+    # An invented late file: it adds to days that earlier files already ranked.
     late = ["id,duration,start_date,start_station_name,start_station_id,end_date,end_station_name,"
             "end_station_id,bike_id,subscription_type,zip_code",
             "30,700,3/1/2021 12:00,Alder,1,3/1/2021 12:30,Birch,2,11,Customer,1",
@@ -170,6 +171,7 @@ def test_empty_inbox_gives_empty_tables(spark, tmp_path):
 
 
 def test_incremental_leaders_ignore_files_per_micro_batch(spark, tmp_path):
+    # An invented late file that overtakes one day's leader and adds a new bike.
     late = [CLEAN_LINES[0], "40,650,3/1/2021 12:00,Alder,1,3/1/2021 12:30,Birch,2,11,Customer,1",
             "41,5,3/4/2021 12:00,Alder,1,3/4/2021 12:30,Birch,2,12,Customer,1"]
     files = [("a.csv", CLEAN_LINES), ("b.csv", DIRTY_LINES), ("c.csv", late), ("d.csv", CLEAN_LINES)]
