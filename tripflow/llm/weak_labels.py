@@ -9,8 +9,10 @@ reduced to their kind), and the scorer judges every text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from tripflow.llm.shared import read_table, stored, unused_name
 TRAIN_PER_SIDE = 2000
 TRAIN_MAX_CHARS = 20_000
 #: Texts that score lower are rejected.
-THRESHOLD = 0.5
+THRESHOLD = 0.2
 BUCKETS = 4096
 #: Runs without any sign that every text is taken to have, so that a few words say little.
 _PRIOR_RUNS = 40
@@ -38,11 +40,18 @@ HEURISTICS = [
     ("capital_share", 0.10, 0.40),
     ("bars_per_word", 0.001, 0.20),
     ("repeated_triples", 0.05, 0.30),
-    ("long_word_share", 0.80, 0.97),
+    ("other_than_prose", 0.25, 0.40),
+    ("stuttered_words", 0.02, 0.10),
 ]
 ABSTAIN, CLEAN, JUNK = 0, 1, 2
 
+#: What a heuristic is expected to say of clean texts and of junk (abstain, clean, junk),
+#: and how much that counts, as a share of all texts.
+EXPECTED = ((0.29, 0.70, 0.01), (0.20, 0.50, 0.30))
+EXPECTED_WEIGHT = 0.2
+
 _CAPITALS = bytes(range(65, 91))
+_PROSE_WORD = re.compile(rb"(?<!\S)[A-Z]?[a-z\x80-\xff]+[,.]?(?!\S)")
 
 
 def repeated_triples(words: Sequence[bytes]) -> float:
@@ -64,7 +73,8 @@ def measures(text: str | None) -> tuple[float, ...] | None:
         (len(data) - len(data.translate(None, _CAPITALS))) / sum(map(len, words)),
         data.count(b"|") / n,
         repeated_triples(words),
-        sum(len(w) > 3 for w in words) / n if n >= 20 else 0.9,
+        1 - len(_PROSE_WORD.findall(data)) / n if n >= 20 else 0.3,
+        sum(map(eq, words, words[1:])) / n,
     )
 
 
@@ -103,7 +113,8 @@ def estimate(patterns: Sequence[int], counts: Sequence[int], steps: int = 200) -
         by_class = np.stack([posterior * n, (1 - posterior) * n])
         for k in range(len(HEURISTICS)):
             for vote in range(3):
-                told[k, :, vote] = by_class[:, cast[:, k] == vote].sum(1) + 0.5
+                told[k, :, vote] = by_class[:, cast[:, k] == vote].sum(1)
+        told += EXPECTED_WEIGHT * (n.sum() + 1) * np.array(EXPECTED)
         told /= told.sum(2, keepdims=True)
         log_odds = np.log(share / (1 - share)) + sum(
             np.log(told[k, 0, cast[:, k]] / told[k, 1, cast[:, k]]) for k in range(len(HEURISTICS))
