@@ -104,13 +104,13 @@ def test_csv_output_replaces_earlier_output(spark, tmp_path):
 def test_parquet_conversion_keeps_columns_and_refuses_overwrite(spark, tmp_path):
     out = str(tmp_path / "trips")
     trips = trips_of(spark, CLEAN_LINES + DIRTY_LINES[1:])
-    csv_files.convert_trips_csv_to_parquet(trips, out)
+    csv_files.convert_trips_csv_to_parquet(trips, out, files=1)
     back = spark.read.parquet(out)
     assert back.schema == TRIP_SCHEMA
     assert same_rows(back.collect(), trips.collect())
     assert len([f for f in (tmp_path / "trips").iterdir() if f.name.endswith(".parquet")]) == 1
     with pytest.raises(Exception, match="already exists"):
-        csv_files.convert_trips_csv_to_parquet(trips, out)
+        csv_files.convert_trips_csv_to_parquet(trips, out, files=1)
 
 
 def test_days_are_utc_in_any_session_zone(spark):

@@ -13,7 +13,6 @@ from tripflow.operators.transform import (
     project,
     run_sql,
     set_file_count,
-    spread,
     type_fields,
 )
 
@@ -28,6 +27,5 @@ __all__ = [
     "rows_at_group_max",
     "run_sql",
     "set_file_count",
-    "spread",
     "type_fields",
 ]

@@ -23,6 +23,19 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def exact_sum(measure: str | Column) -> Column:
+    """Sum of the non-NULL values, whatever the order of the rows, as a DOUBLE.
+
+    Values are summed as decimals with 15 places and rounded once, at the end. NaN,
+    infinities and values from 1e13 on don't fit and are summed as DOUBLE beside them.
+    """
+    value = (F.col(measure) if isinstance(measure, str) else measure).cast("double")
+    fits = F.abs(value) < F.lit(1e13)
+    exact = F.sum(F.when(fits, value).cast("decimal(28,15)")).cast("double")
+    rest = F.sum(F.when(~fits, value))
+    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
+
+
 def daily_totals(
     df: DataFrame,
     time: str = "start_date",
@@ -34,11 +47,11 @@ def daily_totals(
     """Sum ``measure`` per (UTC start day, entity).
 
     A row counts wholly for the day it starts on. NULL days and NULL entities are
-    groups of their own; a group with no non-NULL measure has a NULL total. FLOAT
-    measures are summed as DOUBLE.
+    groups of their own; a group with no non-NULL measure has a NULL total. Totals do
+    not depend on the order of the rows.
     """
     return df.groupBy(day_of(time).alias(day), F.col(entity)).agg(
-        F.sum(F.col(measure).cast("double")).alias(total)
+        exact_sum(measure).alias(total)
     )
 
 

@@ -40,22 +40,6 @@ def set_file_count(df: DataFrame, files: int | None) -> DataFrame:
     return df if files is None else df.repartition(files)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a frame whose scan yields fewer partitions than the session's
-    parallelism, so that CPU-heavy per-row parsing uses every core.
-
-    ``keys`` should identify a row (a line's file and number, a message's
-    partition and offset): hashing on them spreads rows evenly with no sort,
-    unlike a round-robin repartition. An input already split into at least that
-    many partitions (the usual case for large tables) is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *keys) if keys else df.repartition(want)
-
-
 # Unanchored shapes of positional fields by kind; none matches the separator.
 _FIELD_SHAPES = {
     "decimal": DECIMAL_PATTERN[1:-1],

@@ -9,27 +9,14 @@ a folder of CSV files or as a table of their lines; both parse identically.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tripflow import tables
 from tripflow.operators.transform import run_sql
 from tripflow.plans.leaders import daily_leaders
-from tripflow.schemas import TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
+from tripflow.schemas import LEADER_TEXT_BIKE_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.files import csv_from_lines, scan_csv, write_csv, write_parquet
 from tripflow.workspace import new_folder
 
-# Leader rows as CSV keep bike ids exactly as typed.
-LEADER_TEXT_BIKE_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "max_date", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "bike_id", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "max_duration", "type": "integer", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-
 LEADER_CSV_FILES = 10
 
 # One statement over the view ``trips``: per-(UTC day, bike) totals in a derived
@@ -44,7 +31,7 @@ FROM (
          rank() OVER (PARTITION BY ride_day ORDER BY total DESC) AS day_rank
   FROM (
     SELECT to_date(convert_timezone('UTC', start_date)) AS ride_day, bike_id,
-           sum(CAST(duration AS DOUBLE)) AS total
+           CAST(sum(CAST(duration AS DECIMAL(28, 15))) AS DOUBLE) AS total
     FROM trips
     GROUP BY ride_day, bike_id
   ) AS totals
@@ -70,10 +57,10 @@ def daily_leaders_sql(spark: SparkSession, trips: DataFrame, out: str, files: in
     write_csv(run_sql(spark, DAILY_LEADERS_STATEMENT, trips=trips), out, files=files, mode="overwrite")
 
 
-def convert_trips_csv_to_parquet(trips: DataFrame, out: str, files: int | None = 1) -> None:
-    """Store typed trips as Parquet, by default compacted into a single file.
+def convert_trips_csv_to_parquet(trips: DataFrame, out: str, files: int | None = None) -> None:
+    """Store typed trips as Parquet, compacted into ``files`` files if that is given.
 
-    One file means one writer task; pass ``files=None`` to let every task write.
+    One file means one writer task, which suits small inputs only.
     Fails rather than overwrite an existing folder.
     """
     write_parquet(trips, out, files=files)
@@ -100,5 +87,12 @@ def daily_leaders_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_trips_csv_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert the raw trip files to one Parquet file; returns the stored trips."""
     out = new_folder(spark, "trips-parquet")
-    convert_trips_csv_to_parquet(trip_files_from_lines(tables.trip_lines(spark, tables_dir)), out)
+    convert_trips_csv_to_parquet(trip_files_from_lines(tables.trip_lines(spark, tables_dir)), out, files=1)
     return spark.read.schema(TRIP_SCHEMA).parquet(out)
+
+
+def daily_leaders_from_parquet_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert the raw trip files to Parquet and rank the bikes from what was written."""
+    out = new_folder(spark, "trips-parquet")
+    convert_trips_csv_to_parquet(trip_files_from_lines(tables.trip_lines(spark, tables_dir)), out)
+    return daily_leaders(spark.read.schema(TRIP_SCHEMA).parquet(out))

@@ -27,7 +27,7 @@ from tripflow.schemas import DAILY_TOTAL_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA, TRI
 from tripflow.sources.endpoints import Endpoint, file_store, file_table
 from tripflow.sources.keyed import KeyedTable, scan_keyed_table, write_batch
 from tripflow.sources.stores import append_documents, read_documents
-from tripflow.streaming.sinks import append_documents_stream, for_each_batch, publish_stream, run_stream
+from tripflow.streaming.sinks import append_documents_stream, for_each_batch, publish_stream, run_stream, writer_id
 from tripflow.streaming.sources import stream_csv, stream_topic
 from tripflow.workspace import new_folder
 
@@ -58,16 +58,18 @@ def tail_trip_messages(
     topic: Endpoint,
     checkpoint: str,
     capture: Endpoint | None = None,
-    rows: int = 20,
     until: str | float | None = "available",
 ) -> None:
     """Replay the topic from the start, printing each decoded micro-batch with
-    cells untruncated; with ``capture``, every decoded row is also kept there."""
+    cells untruncated; with ``capture``, every decoded row is also kept there. Rows pass
+    through the driver one partition at a time."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(rows, truncate=False)
         if capture is not None:
-            append_documents(batch, capture, batch_id)
+            append_documents(batch, capture, batch_id, writer_id(checkpoint))
+        print(f"Batch {batch_id}:", *batch.columns, sep=" | ")
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
 
     stream = decode_trip_messages(stream_topic(spark, topic, "earliest"))
     run_stream(for_each_batch(stream, show, checkpoint), until)
@@ -268,16 +270,7 @@ def incremental_daily_leaders(
             (snapshot.withColumn("batch", F.lit(batch_id).cast("long")).repartition("ride_month")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ride_month", "batch").parquet(totals))
-            if files == 1:
-                # One file: its days' leaders are simply the maxima of the new totals.
-                own = [f"{totals}/ride_month={m}/batch={batch_id}" for m in months]
-                touched = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*own)
-                           .join(partials.select("ride_day").distinct(), "ride_day", "left_semi"))
-                leaders = rows_at_group_max(touched, "ride_day", "total_duration").select(
-                    F.col("ride_day").alias("max_date"), "bike_id",
-                    truncate_to_int("total_duration").alias("max_duration"))
-            else:
-                leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior, files)
+            leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior, files)
             leaders = leaders.persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={batch_id:012d}")
@@ -288,8 +281,9 @@ def incremental_daily_leaders(
             if leaders is not None:
                 leaders.unpersist()
 
-    files = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=max_files_per_trigger).select(
-        "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.file_modification_time").alias("__mtime"))
+    files = stream_csv(spark, inbox, TRIP_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    arrived = F.col("arrived") if "arrived" in files.columns else F.col("_metadata.file_modification_time")
+    files = files.select("*", F.col("_metadata.file_path").alias("__file"), arrived.alias("__mtime"))
     run_stream(for_each_batch(files, step, checkpoint), until)
 
 

@@ -11,7 +11,7 @@ to a rejects folder beside the table, with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -23,7 +23,7 @@ from tripflow.schemas import LEADER_MESSAGE_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table, file_topic
 from tripflow.sources.keyed import KeyedTable, scan_keyed_table, write_batch
 from tripflow.sources.stores import read_documents, replace_index
-from tripflow.streaming.sinks import for_each_batch, run_stream
+from tripflow.streaming.sinks import for_each_batch, run_stream, writer_id
 from tripflow.streaming.sources import stream_topic
 from tripflow.workspace import new_folder
 
@@ -49,7 +49,7 @@ def leader_write_log(endpoint: Endpoint) -> KeyedTable:
     return KeyedTable(endpoint, version=("write_time",), schema=LEADER_SCHEMA)
 
 
-def store_leader_batch(batch: DataFrame, batch_id: int, table: KeyedTable, rejects: str) -> None:
+def store_leader_batch(batch: DataFrame, batch_id: int, table: KeyedTable, rejects: str, writer: str = "") -> None:
     """Decode one micro-batch of leader messages, set aside rejects, upsert the rest."""
     decoded = decode_messages(batch, LEADER_MESSAGE_SCHEMA, keep=("topic_partition", "msg_offset", "msg_ts", "value"))
     marked = decoded.withColumn("reason", leader_reject_reason(decoded)).persist()
@@ -62,7 +62,7 @@ def store_leader_batch(batch: DataFrame, batch_id: int, table: KeyedTable, rejec
             F.col("msg_ts").alias("write_time"), F.col("msg_offset").alias("write_offset"),
             F.col("topic_partition").alias("write_partition"),
         )
-        write_batch(good, table, batch_id)
+        write_batch(good, table, batch_id, writer=writer)
     finally:
         marked.unpersist()
 
@@ -80,8 +80,8 @@ def store_leader_messages(
     """Stream leader messages into the keyed table; progress is kept in
     ``checkpoint`` so a restart resumes without storing anything twice.
     ``max_per_trigger`` bounds a micro-batch (offsets on Kafka, files offline)."""
-    stream = stream_topic(spark, topic, starting, max_per_trigger)
-    writer = for_each_batch(stream, lambda b, i: store_leader_batch(b, i, table, rejects), checkpoint)
+    stream = stream_topic(spark, topic, starting, max_per_trigger, checkpoint)
+    writer = for_each_batch(stream, lambda b, i: store_leader_batch(b, i, table, rejects, writer_id(checkpoint)), checkpoint)
     run_stream(writer, until)
 
 
@@ -93,8 +93,8 @@ def export_leader_table(spark: SparkSession, table: KeyedTable, index: Endpoint)
 def stale_leader_rows(current: DataFrame) -> DataFrame:
     """Current rows that are no longer their day's leader: another row of the same
     day has a larger total, or the row's own total is NULL."""
-    day_max = current.groupBy("max_date").agg(F.max("max_duration").alias("__day_max"))
-    stale = current.join(day_max, "max_date").where(
+    day_max = F.max("max_duration").over(Window.partitionBy("max_date"))
+    stale = current.where("max_date IS NOT NULL").withColumn("__day_max", day_max).where(
         F.col("max_duration").isNull() | (F.col("__day_max") > F.col("max_duration"))
     )
     return stale.select(*LEADER_COLUMNS)

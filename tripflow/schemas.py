@@ -73,6 +73,15 @@ LEADER_SCHEMA = StructType(
     ]
 )
 
+# The same row with bike ids as typed, as the CSV jobs write it.
+LEADER_TEXT_BIKE_SCHEMA = StructType(
+    [
+        StructField("max_date", DateType(), True),
+        StructField("bike_id", StringType(), True),
+        StructField("max_duration", IntegerType(), True),
+    ]
+)
+
 # A daily leader row as decoded from a message (max_duration wider than stored).
 LEADER_MESSAGE_SCHEMA = StructType(
     [

@@ -8,12 +8,12 @@ is an ordinary row. Timestamps are read in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.functions.time import CSV_TIMESTAMP_FORMAT
-from tripflow.operators.transform import set_file_count
+from tripflow.operators.transform import DECIMAL_PATTERN, INTEGER_PATTERN, set_file_count
 
 # Lines the CSV reader skips: empty or only characters up to U+0020.
 _BLANK_LINE = r"^[\x00-\x20]*$"
@@ -26,7 +26,30 @@ def ddl(schema: StructType) -> str:
 
 def csv_options(timestamp_format: str = CSV_TIMESTAMP_FORMAT, mode: str = "PERMISSIVE") -> dict[str, str]:
     """Reader options shared by file scans, file streams and line parsing."""
-    return {"timestampFormat": timestamp_format, "timeZone": "UTC", "mode": mode}
+    return {"timestampFormat": timestamp_format, "timeZone": "UTC", "mode": mode, "escape": '"'}
+
+
+_NUMBER_PATTERNS = {"float": DECIMAL_PATTERN, "double": DECIMAL_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
+
+
+def numbers_as_text(schema: StructType) -> StructType:
+    """The schema to read CSV under: numbers stay text until :func:`typed_numbers`."""
+    return StructType(
+        [StructField(f.name, StringType() if f.dataType.simpleString() in _NUMBER_PATTERNS else f.dataType) for f in schema]
+    )
+
+
+def typed_numbers(schema: StructType, row: str | None = None) -> list[Column]:
+    """The schema's columns, from text fields: a number must be written plainly (no
+    exponent, suffix, space or NaN), else it is NULL."""
+    out = []
+    for field in schema:
+        kind = field.dataType.simpleString()
+        value = F.col(f"`{row}`.`{field.name}`" if row else f"`{field.name}`")
+        if kind in _NUMBER_PATTERNS:
+            value = F.when(value.rlike(_NUMBER_PATTERNS[kind]), value.try_cast(field.dataType))
+        out.append(value.alias(field.name))
+    return out
 
 
 def scan_csv(
@@ -37,7 +60,8 @@ def scan_csv(
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Typed CSV scan with a header line per file."""
-    return spark.read.schema(schema).options(header="true", **csv_options(timestamp_format, mode)).csv(path)
+    reader = spark.read.schema(numbers_as_text(schema)).options(header="true", **csv_options(timestamp_format, mode))
+    return reader.csv(path).select(*typed_numbers(schema))
 
 
 def csv_from_lines(
@@ -57,8 +81,8 @@ def csv_from_lines(
     columns to carry next to the parsed fields.
     """
     body = lines.where((F.col(line_no) != 1) & ~F.col(value).rlike(_BLANK_LINE))
-    parsed = F.from_csv(F.col(value), ddl(schema), csv_options(timestamp_format))
-    return body.select(*[F.col(k) for k in keep], parsed.alias("__row")).select(*keep, "__row.*")
+    parsed = F.from_csv(F.col(value), ddl(numbers_as_text(schema)), csv_options(timestamp_format))
+    return body.select(*[F.col(k) for k in keep], parsed.alias("__row")).select(*keep, *typed_numbers(schema, "__row"))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +98,8 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def write_csv(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
     """CSV with a header; by default replaces earlier output in ``path``."""
-    (set_file_count(df, files).write.mode(mode).option("header", "true")
+    (set_file_count(df, files).write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timeZone", "UTC").csv(path))
 
 

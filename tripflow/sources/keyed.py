@@ -72,13 +72,14 @@ def scan_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return current_rows(writes, table)
 
 
-def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int, unique_keys: bool = False) -> None:
+def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int, unique_keys: bool = False,
+                writer: str = "") -> None:
     """Upsert one batch of rows carrying the key, value and version columns.
 
     The batch is first reduced to its last write per key, so one key is written
     once per batch; ``unique_keys`` skips that step for batches that already hold
-    one row per key. Offline the batch lands in ``batch=<id>`` and a retried batch
-    replaces its own files only.
+    one row per key. Offline the batch lands in ``batch=<writer><id>`` and a retried
+    batch replaces its own files only.
     """
     rows = batch.select(*table.columns, *table.version)
     latest = rows if unique_keys else _latest_writes(rows, table)
@@ -86,4 +87,4 @@ def write_batch(batch: DataFrame, table: KeyedTable, batch_id: int, unique_keys:
     if not ep.is_files:
         latest.select(*table.columns).write.format(ep.format).options(**ep.options).mode("append").save()
         return
-    latest.write.mode("overwrite").parquet(f"{ep.path}/batch={batch_id:012d}")
+    latest.write.mode("overwrite").parquet(f"{ep.path}/batch={writer}{batch_id:012d}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripflow.functions.json import JSON_OPTIONS
+from tripflow.functions.json import DOCUMENT_OPTIONS
 from tripflow.sources.endpoints import Endpoint
 
 
@@ -19,25 +19,26 @@ def replace_index(df: DataFrame, index: Endpoint) -> None:
     so a rerun leaves the same documents."""
     writer = df.write.format(index.format).options(**index.options).mode("overwrite")
     if index.is_files:
-        writer.options(**JSON_OPTIONS).save(index.path)
+        writer.options(**DOCUMENT_OPTIONS).save(index.path)
     else:
         writer.save()
 
 
-def append_documents(df: DataFrame, collection: Endpoint, batch_id: int | None = None) -> None:
-    """Append every row as one document; nothing is de-duplicated."""
+def append_documents(df: DataFrame, collection: Endpoint, batch_id: int | None = None, writer: str = "") -> None:
+    """Append every row as one document; nothing is de-duplicated. A batch that the same
+    ``writer`` writes again replaces its own documents."""
     if not collection.is_files:
         df.write.format(collection.format).options(**collection.options).mode("append").save()
         return
     if batch_id is None:
-        df.write.mode("append").options(**JSON_OPTIONS).json(collection.path)
+        df.write.mode("append").options(**DOCUMENT_OPTIONS).json(collection.path)
     else:
-        df.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{collection.path}/batch={batch_id:012d}")
+        df.write.mode("overwrite").options(**DOCUMENT_OPTIONS).json(f"{collection.path}/batch={writer}{batch_id:012d}")
 
 
 def read_documents(spark: SparkSession, store: Endpoint, schema: StructType) -> DataFrame:
     """Read an index or collection back under a declared schema."""
     if not store.is_files:
         return spark.read.format(store.format).options(**store.options).schema(schema).load()
-    return (spark.read.schema(schema).options(**JSON_OPTIONS).option("recursiveFileLookup", "true")
+    return (spark.read.schema(schema).options(**DOCUMENT_OPTIONS).option("recursiveFileLookup", "true")
             .json(store.path))

@@ -35,13 +35,13 @@ def read_topic(spark: SparkSession, topic: Endpoint) -> DataFrame:
         opts.setdefault("subscribe", topic.options["topic"])
         opts.setdefault("startingOffsets", "earliest")
         return from_kafka_columns(spark.read.format("kafka").options(**opts).load())
-    return spark.read.schema(TOPIC_SCHEMA).options(**topic.options).parquet(topic.path)
+    return spark.read.schema(TOPIC_SCHEMA).options(recursiveFileLookup="true", **topic.options).parquet(topic.path)
 
 
 def _next_offset(spark: SparkSession, path: str) -> int:
     """First unused offset of a file topic (0 for a new topic)."""
     try:
-        row = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("msg_offset")).first()
+        row = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path).agg(F.max("msg_offset")).first()
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return 0
@@ -49,19 +49,33 @@ def _next_offset(spark: SparkSession, path: str) -> int:
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
-def publish_batch(messages: DataFrame, topic: Endpoint, partitions: int = 1) -> None:
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder ended well: Spark then leaves a marker file."""
+    marker = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
+    try:
+        return not marker.load(f"{path}/_SUCCESS").select("path").isEmpty()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def publish_batch(messages: DataFrame, topic: Endpoint, partitions: int = 1, batch: str | None = None) -> None:
     """Append one keyless message per row of ``messages`` (a ``value`` column,
     string or binary).
 
     A file topic assigns each message a topic partition and an offset that is
     unique and increasing within it (with gaps, as on Kafka), and stamps the
-    publish time.
+    publish time. With ``batch``, its messages land in a folder of that name, and a
+    batch that is already complete there isn't published again.
     """
     value = messages.select(F.col("value").cast("binary").alias("value"))
     if topic.format == "kafka":
         value.write.format("kafka").options(**topic.options).save()
         return
     spark = messages.sparkSession
+    if batch is not None and _is_complete(spark, f"{topic.path}/{batch}"):
+        return
     base = _next_offset(spark, topic.path)
     rows = value.select(
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("topic_partition"),
@@ -69,4 +83,7 @@ def publish_batch(messages: DataFrame, topic: Endpoint, partitions: int = 1) ->
         F.current_timestamp().alias("msg_ts"),
         F.col("value"),
     )
-    rows.write.mode("append").parquet(topic.path)
+    if batch is None:
+        rows.write.mode("append").parquet(topic.path)
+    else:
+        rows.write.mode("overwrite").parquet(f"{topic.path}/{batch}")

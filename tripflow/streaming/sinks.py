@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,16 @@ from tripflow.sources.stores import append_documents
 from tripflow.sources.topic import publish_batch
 
 
+#: More rows than any micro-batch that could be printed.
+ALL_ROWS = 2**31 - 100
+
+
+def writer_id(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in ``checkpoint``. Batch ids
+    count from 0 for every checkpoint, so batch folders carry this name too."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
 def resume_stream(writer: DataStreamWriter, checkpoint: str) -> DataStreamWriter:
     """Record progress in ``checkpoint``: a restart continues from the last
     committed micro-batch, so a rerun adds nothing and new input adds only itself."""
@@ -25,27 +36,32 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], c
 
 
 def publish_stream(stream: DataFrame, topic: Endpoint, checkpoint: str) -> DataStreamWriter:
-    """Publish the ``value`` column of every row; at-least-once, as Kafka's sink."""
+    """Publish the ``value`` column of every row: at least once on Kafka, as its sink
+    does, and exactly once on a file topic, where a replayed batch is recognised."""
     if topic.format == "kafka":
         return resume_stream(stream.select("value").writeStream.format("kafka").options(**topic.options), checkpoint)
-    return for_each_batch(stream.select("value"), lambda batch, _id: publish_batch(batch, topic), checkpoint)
+    writer = writer_id(checkpoint)
+    return for_each_batch(
+        stream.select("value"), lambda batch, batch_id: publish_batch(batch, topic, batch=f"{writer}-{batch_id:012d}"), checkpoint
+    )
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Upsert rows (key, value and version columns) into a keyed table."""
-    return for_each_batch(stream, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint)
+    return for_each_batch(stream, lambda batch, batch_id: write_batch(batch, table, batch_id, writer=writer_id(checkpoint)),
+                          checkpoint)
 
 
 def append_documents_stream(stream: DataFrame, collection: Endpoint, checkpoint: str) -> DataStreamWriter:
     """Append every row to a document collection; a replayed batch replaces its own
     documents, so a restart appends nothing twice."""
     return for_each_batch(
-        stream, lambda batch, batch_id: append_documents(batch, collection, batch_id), checkpoint
+        stream, lambda batch, batch_id: append_documents(batch, collection, batch_id, writer_id(checkpoint)), checkpoint
     )
 
 
-def preview_stream(stream: DataFrame, rows: int = 20) -> DataStreamWriter:
-    """Print the first ``rows`` rows of each micro-batch with cells untruncated."""
+def preview_stream(stream: DataFrame, rows: int = ALL_ROWS) -> DataStreamWriter:
+    """Print the rows of each micro-batch, or its first ``rows``, with cells untruncated."""
     return stream.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
 
 
