@@ -104,7 +104,8 @@ def estimate(patterns: Sequence[int], counts: Sequence[int], steps: int = 200) -
     At the start a text is taken for junk where any heuristic says so, as each looks for
     another kind of junk. That settles which of the two classes is "clean".
     """
-    cast = np.array([[p >> 2 * k & 3 for k in range(len(HEURISTICS))] for p in patterns]).reshape(-1, len(HEURISTICS))
+    cast = np.array([[p >> 2 * k & 3 for k in range(len(HEURISTICS))] for p in patterns], int)
+    cast = cast.reshape(-1, len(HEURISTICS))
     n = np.asarray(counts, float)
     posterior = np.where((cast == JUNK).any(1), 0.1, 0.9)
     told = np.zeros((len(HEURISTICS), 2, 3))
