@@ -103,6 +103,16 @@ def test_simhash_groups_equal_brute_force(spark):
         assert len(set(root.values())) == 20
 
 
+def test_one_document_of_each_group_stays(spark):
+    one, other, third = prose(1, 40), prose(2, 40), prose(3, 40)
+    rows = [(1, one, "a"), (2, one, "b"), (3, other, "c"), (2, other, "d"), (2, third, "e"), (None, one, "f"), (None, "", "g"), (None, None, "h")]
+    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string, text_hash string"))
+    assert kept.columns == ["doc_id", "text", "text_hash"]
+    # Id 2 stands for three texts: a copy of 1's, the first of a pair, and one of its own.
+    names = {r.text_hash for r in kept.collect()}
+    assert {"a", "d", "e"} < names and len(names) == 4 and names & {"g", "h"}
+
+
 def test_fingerprint_bits_are_majorities():
     words = "One two THREE four five".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[k : k + 3]).encode(), 42) for k in range(3)]
@@ -189,6 +199,14 @@ def test_benchmark_items_with_other_values_are_found(spark):
     assert found.keys() == {1, 2} and found[1] and not found[2]
 
 
+def test_similar_items_in_one_document_are_all_found(spark):
+    item = "a train leaves at 9 and needs 3 hours for the way to the old harbour on the far side of the hills"
+    similar = item.replace("9", "11").replace("3", "9")
+    benchmark = spark.createDataFrame([(1, item), (2, similar)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{prose(1, 30)} {item} {prose(2, 33)} {similar} {item.replace('9', '3')}")], "doc_id long, text string")
+    assert {r.item_id for r in decontamination.contaminated(docs, benchmark).collect()} == {1, 2}
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     rows = cells.select(hilbert_shards.hilbert_index([F.col(c) for c in "abc"], 3).alias("at"), "a", "b", "c").orderBy("at").collect()

@@ -65,7 +65,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
     """Documents that hold benchmark items: (doc_id, item_id, windows, share, exact).
 
     ``windows`` counts the item's windows found, ``share`` relates them to those that a
-    full copy has (1 at most), and ``exact`` is true if no value was changed. Items of
+    full copy has (1 at most), and ``exact`` is true if no value was changed. Changed
+    values must correspond to the item's one to one, unless all windows of a full copy are
+    there unchanged: an exact copy may stand beside a changed one or a similar item. Items of
     fewer words than a window can't be found. Documents or items without text or id are
     passed over, repeated rows count once, and other columns are ignored.
     """
@@ -78,14 +80,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
         .join(items, "key").where("doc_template = item_template")
         .withColumn("values", F.arrays_zip(F.col("item_slots").alias("a"), _slots(F.col("window")).alias("b")))
     )
+    unchanged = lambda values: F.forall(values, lambda v: v["a"] == v["b"])
     pairs = found.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("place").alias("windows"), F.max("n_windows").alias("n_windows"),
+        F.size(F.collect_set("place")).alias("windows"), F.max("n_windows").alias("n_windows"),
+        F.size(F.collect_set(F.when(unchanged("values"), F.col("place")))).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
     one_to_one = (F.size("values") == F.size(F.array_distinct("values.a"))) & (F.size("values") == F.size(F.array_distinct("values.b")))
+    copied = F.col("unchanged") >= F.col("n_windows")
     share = F.least(F.lit(1.0), F.col("windows") / F.col("n_windows"))
-    return pairs.where(one_to_one & (share >= least_share)).select(
-        "doc_id", "item_id", "windows", share.alias("share"), F.forall("values", lambda v: v["a"] == v["b"]).alias("exact")
+    return pairs.where((one_to_one | copied) & (share >= least_share)).select(
+        "doc_id", "item_id", "windows", share.alias("share"), unchanged("values").alias("exact")
     )
 
 

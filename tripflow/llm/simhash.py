@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
-from tripflow.llm.shared import read_table, stored
+from tripflow.llm.shared import read_table, stored, unused_name
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -155,6 +155,24 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, blocks: in
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_linked(distance), "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+            blocks: int = BLOCKS) -> DataFrame:
+    """(doc_id, text_hash, fp, root, component_id) for every document; near-duplicates
+    share ``root``, one of their fingerprints. Null ids are never the smallest."""
+    marked = stored(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_column(F.col("text"), shingle_words).alias("fp")),
+        "simhash",
+    )
+    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = components(near_links(classes.select("fp"), distance, blocks)).withColumnRenamed("node", "fp")
+    smallest = F.min("first_id").over(Window.partitionBy("root"))
+    linked = classes.join(roots, "fp").select("fp", "root", smallest.alias("linked_id"))
+    groups = classes.join(linked, "fp", "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("linked_id", "first_id").alias("component_id")
+    )
+    return marked.join(groups, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
                     blocks: int = BLOCKS) -> DataFrame:
     """One row per document: doc_id, fingerprint, component_id.
@@ -166,23 +184,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     the fingerprint zero and are linked like any others. Repeated rows stay repeated;
     other columns are ignored; an empty table gives an empty one.
     """
-    marked = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")), "simhash")
-    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_links(classes.select("fp"), distance, blocks)).withColumnRenamed("node", "fp")
-    smallest = F.min("first_id").over(Window.partitionBy("root"))
-    linked = classes.join(roots, "fp").select("fp", smallest.alias("linked_id"))
-    groups = classes.join(linked, "fp", "left").select("fp", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return marked.join(groups, "fp").select(
+    return grouped(docs, shingle_words, distance, blocks).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that with the smallest
-    doc_id. All columns stay. A document without an id is kept, as nothing can name it."""
-    found = near_duplicates(docs, shingle_words, distance)
-    dropped = found.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    doc_id. All columns stay.
+
+    Documents are told apart by id and text, so an id that stands for several texts costs
+    none of them its group. Rows that repeat both are all kept or all dropped. Where no
+    document of a group has an id, those with one of its texts are kept.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = grouped(docs, shingle_words, distance).groupBy("root").agg(F.min(rank).alias("first"))
+    kept = stored(firsts.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")), "simhash-kept")
+    name = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(name, F.xxhash64("text"))
+    is_kept = hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed[name] == kept["kept_hash"])
+    return hashed.join(kept, is_kept, "left_semi").drop(name)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
