@@ -26,10 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     either direction, repeated links and links of a node to itself are fine; a link
     with a null end is ignored.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL")
+    links = stored(links.where("a IS NOT NULL AND b IS NOT NULL").distinct(), "component-links")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     placed = stored(nodes.withColumn("root", F.col("node")), "component-nodes")
-    links = stored(links.where("a <> b").distinct(), "component-links")
+    links = links.where("a <> b")
     round_no = 0
     while not links.isEmpty():
         round_no += 1
