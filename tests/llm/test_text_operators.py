@@ -153,6 +153,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.s >= toxicity.THRESHOLD) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
 
 
+def test_mild_words_count_by_how_dense_they_are():
+    rows = []
+    for k in range(400):
+        words = prose(k, 80).split()
+        for at in (10, 25, 40, 55, 70) if k % 4 == 0 else (10,) if k % 12 == 1 else ():
+            words[at] = "grumbler"  # a made-up mild insult, found in some ordinary texts too
+        rows.append((" ".join(words), int(k % 4 == 0), "en"))
+    scores = toxicity.score_texts(toxicity.train(rows[:300]), [text for text, _, _ in rows[300:]])
+    assert sum((s >= toxicity.THRESHOLD) == bool(y) for s, (_, y, _) in zip(scores, rows[300:], strict=True)) >= 97
+
+
 def test_archives_read_back(spark, tmp_path):
     long = "<p>" + "x" * 2000
     pages = [(1, "http://a/ b", long), (2, "http://b", long), (3, None, long), (4, "http://d", "short"), (5, "http://e", "short"), (6, "http://f", None)]

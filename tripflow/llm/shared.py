@@ -37,9 +37,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
-) -> list[tuple[str, int]]:
-    """Texts and 0/1 labels of a bounded, repeatable sample of rows to learn from.
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int, *more: str
+) -> list[tuple]:
+    """Texts, 0/1 labels and the columns ``more`` of a bounded, repeatable sample of rows to
+    learn from.
 
     Takes, of each class, the ``per_class`` rows with the smallest hash of their id,
     leaving out the held-out third. Texts over ``max_chars`` are not learned from, so
@@ -51,10 +52,10 @@ def labelled_sample(
     chosen = [usable.where(F.col("y") == y).orderBy(by_hash, "doc_id").limit(per_class) for y in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))
     rows = (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", "text", *more)
         .where(F.length("text") <= max_chars)
         .join(sample, "doc_id")
-        .select("doc_id", "text", "y")
+        .select("doc_id", "text", "y", *more)
         .collect()
     )
-    return [(r.text, r.y) for r in sorted(rows, key=lambda r: (str(r.doc_id), r.text))]
+    return [(r.text, r.y, *(r[name] for name in more)) for r in sorted(rows, key=lambda r: (str(r.doc_id), r.text))]

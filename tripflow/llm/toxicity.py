@@ -1,18 +1,20 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on the passages that
-set toxic texts apart. Every text is cut into windows of a few words, and each window
-is compressed with both. A window that the toxic dictionary shortens is evidence; how
-much evidence makes a text toxic is calibrated on labelled texts that the dictionaries
-have not seen.
+Two zstandard dictionaries are trained on whole texts, each language with an equal share.
+Both hold what texts of either kind have in common; the passages that are much denser in
+toxic texts stand only in the toxic one. Every word is compressed with both, and a word
+that the toxic dictionary shortens more is evidence. How dense such words must be is
+calibrated on labelled texts that the dictionaries have not seen, so mild words count by
+how often they occur.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,54 +27,84 @@ from tripflow.llm.shared import held_out, labelled_sample, read_table
 #: Rows of each class, and characters of a text, that are learned from at most.
 LEARN_PER_CLASS = 1500
 LEARN_MAX_CHARS = 10_000
-WINDOW_WORDS = 6
 MAX_WINDOW_BYTES = 160
 THRESHOLD = 0.7
-_PASSAGE = 5
-_BASE_BYTES = 300
-_LEAD = 24
+#: Lengths of the passages in bytes; the shorter is the least that zstandard matches.
+_PASSAGES = (5, 8)
+#: Occurrences of a passage in one text that count at most.
+_REPEATS = 5
+#: Bytes of each language's common dictionary.
+_COMMON_BYTES = 4000
+_LEAD = b" \1\2\3\4\5\6\7\x0e\x0f\x10\x11\x12\x13\x14\x15\x16\x17\x18"
+#: Bytes saved that make a word evidence of each level, and the number of words of which
+#: one such word is full evidence.
+LEVELS = (1, 2, 3, 4)
+DENSE = 40
+#: Words whose evidence is remembered.
+_REMEMBERED = 1 << 18
 
 
 def _plain(text: str | None) -> bytes:
     return b" " + b" ".join((text or "").lower().encode().split()) + b" "
 
 
-def _passages(text: bytes) -> set[bytes]:
-    return {text[k : k + _PASSAGE] for k in range(len(text) - _PASSAGE + 1)}
+def _passages(text: bytes) -> Counter[bytes]:
+    """Words with the spaces around them, passages of these, and how often each occurs."""
+    found: Counter[bytes] = Counter()
+    for word, times in Counter(text.split()).items():
+        word = b" %b " % word
+        if min(_PASSAGES) <= len(word) <= MAX_WINDOW_BYTES and len(word) not in _PASSAGES:
+            found[word] += times
+        for size in _PASSAGES:
+            for k in range(len(word) - size + 1):
+                found[word[k : k + size]] += times
+    return found
 
 
 def toxic_passages(toxic: list[bytes], ordinary: list[bytes], least_texts: int = 3, contrast: float = 20,
                    least_gain: float = 0.01) -> list[bytes]:
-    """Short passages that cover the toxic texts and are rare in ordinary ones.
+    """Short passages that cover the toxic texts and are much denser there than in ordinary ones.
 
-    Greedy covering: each step takes the passage found in most toxic texts, where a
-    text counts half as much for each passage it already has. What merely comes along
+    Greedy covering: each step takes the passage that says most of the toxic texts, where
+    a text counts half as much for each passage it already has. What merely comes along
     with toxic passages in the same texts is therefore passed over.
     """
-    where: defaultdict[bytes, list[int]] = defaultdict(list)
+    where: defaultdict[bytes, list[tuple[int, int]]] = defaultdict(list)
     for number, text in enumerate(toxic):
-        for passage in _passages(text):
-            where[passage].append(number)
-    least = max(least_texts, least_gain * len(toxic))
-    where = {p: texts for p, texts in where.items() if len(texts) >= least}
-    elsewhere = Counter(p for text in ordinary for p in where.keys() & _passages(text))
+        for passage, times in _passages(text).items():
+            where[passage].append((number, min(times, _REPEATS)))
+    where = {p: texts for p, texts in where.items() if len(texts) >= least_texts}
+    elsewhere: Counter[bytes] = Counter()
+    for text in ordinary:
+        found = _passages(text)
+        for passage in where.keys() & found.keys():
+            elsewhere[passage] += min(found[passage], _REPEATS)
     open_ = {
-        p: np.array(texts)
+        p: np.array(texts).T
         for p, texts in sorted(where.items())
-        if len(texts) / len(toxic) > contrast * (elsewhere[p] + 1) / (len(ordinary) + 1)
+        if sum(times for _, times in texts) / len(toxic) > contrast * (elsewhere[p] + 1) / (len(ordinary) + 1)
     }
     weight = np.ones(len(toxic))
     chosen: list[bytes] = []
     while open_:
-        gains = {p: weight[texts].sum() for p, texts in open_.items()}
+        gains = {p: (weight[texts] * (1 - 0.5**times)).sum() * len(p) ** 0.5 for p, (texts, times) in open_.items()}
         best = max(gains, key=gains.__getitem__)
         if gains[best] < least_gain * len(toxic):
             break
         chosen.append(best)
-        weight[open_.pop(best)] /= 2
+        weight[open_.pop(best)[0]] /= 2
     return chosen
 
 
+def common_text(texts: list[bytes], size: int = _COMMON_BYTES) -> bytes:
+    """What whole texts have in common, as a trained dictionary of ``size`` bytes; their
+    beginnings where they are too few to train one."""
+    try:
+        return zstandard.train_dictionary(size, texts, k=16, d=8, level=3).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(text[: size // max(1, len(texts))] for text in texts)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Dictionary contents and the calibrated weights; small and plain, so it can be
@@ -80,7 +112,6 @@ class ToxicityModel:
 
     toxic: bytes
     ordinary: bytes
-    lead: bytes
     weights: tuple[float, ...]
 
     def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
@@ -88,8 +119,9 @@ class ToxicityModel:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    size = max(12, len(content).bit_length())
     settings = zstandard.ZstdCompressionParameters(
-        window_log=12, chain_log=10, hash_log=11, search_log=4, min_match=_PASSAGE, target_length=32,
+        window_log=size, chain_log=size, hash_log=size, search_log=5, min_match=min(_PASSAGES), target_length=64,
         strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
@@ -98,31 +130,34 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _windows(text: bytes, lead: bytes) -> Iterator[bytes]:
-    """Windows of a few words. Each starts with ``lead``, which both dictionaries hold, so
-    that zstandard always compresses and lengths can be compared to the byte. Very long
-    words are cut into overlapping windows."""
-    words = text.split()
-    for k in range(0, len(words), WINDOW_WORDS):
-        window = b" ".join(words[k : k + WINDOW_WORDS])
-        if len(window) <= MAX_WINDOW_BYTES:
-            yield b"%b %b " % (lead, window)
+def _windows(text: bytes) -> Iterator[bytes]:
+    """The words of a text; very long ones are cut into overlapping windows."""
+    for word in text.split():
+        if len(word) <= MAX_WINDOW_BYTES:
+            yield word
         else:
-            step = MAX_WINDOW_BYTES - _PASSAGE
-            for j in range(0, len(window), step):
-                yield b"%b %b " % (lead, window[j : j + MAX_WINDOW_BYTES])
+            for j in range(0, len(word), MAX_WINDOW_BYTES - max(_PASSAGES)):
+                yield word[j : j + MAX_WINDOW_BYTES]
+
+
+def _evidence(texts: Iterable[str | None], model: ToxicityModel) -> np.ndarray:
+    """For each text, how dense the words are that the toxic dictionary shortens by 1, 2, 3
+    and 4 bytes more than the ordinary one; zeros for an empty text."""
+    toxic, ordinary = (c.compress for c in model.compressors())
 
+    @lru_cache(_REMEMBERED)
+    def saved(word: bytes) -> int:
+        # Both dictionaries end in the lead, so zstandard always compresses and lengths can be
+        # compared to the byte. It doesn't search the last bytes of its input: hence the second one.
+        framed = b"%b %b %b" % (_LEAD, word, _LEAD)
+        return len(ordinary(framed)) - len(toxic(framed))
 
-def _evidence(text: str | None, lead: bytes, toxic: zstandard.ZstdCompressor,
-              ordinary: zstandard.ZstdCompressor) -> tuple[float, float, float, float]:
-    """What the windows' compression lengths say of a text; zeros for an empty one."""
-    a, b = toxic.compress, ordinary.compress
-    saved = [len(b(w)) - len(a(w)) for w in _windows(_plain(text), lead)]
-    if not saved:
-        return 0.0, 0.0, 0.0, 0.0
-    clear = sum(s >= 2 for s in saved)
-    return (min(clear, 5) / 5, min(1.0, 20 * clear / len(saved)), min(1.0, max(0.0, 10 * sum(saved) / len(saved))),
-            min(4, max(0, max(saved))) / 4)
+    rows = []
+    for text in texts:
+        found = Counter(map(saved, _windows(_plain(text))))
+        words = max(1, found.total())
+        rows.append([min(1.0, DENSE * sum(n for s, n in found.items() if s >= least) / words) for least in LEVELS])
+    return np.array(rows, float).reshape(-1, len(LEVELS))
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01, steps: int = 50) -> np.ndarray:
@@ -140,32 +175,35 @@ def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01, steps: i
     return w
 
 
-def train(rows: list[tuple[str, int]]) -> ToxicityModel:
-    """A model from (text, 0 or 1) rows: every other row trains the dictionaries, the rest
-    calibrate. Without rows of both classes every text gets the share of toxic rows."""
+def train(rows: list[tuple[str, int, str | None]]) -> ToxicityModel:
+    """A model from (text, 0 or 1, language) rows: every other row of each class and
+    language trains the dictionaries, the rest calibrate. Without rows of both classes
+    every text gets the share of toxic rows."""
+    rows = sorted(rows, key=lambda row: (row[2] or "", row[1]))
     first, second = rows[::2], rows[1::2]
-    toxic = [_plain(t) for t, y in first if y]
-    ordinary = [_plain(t) for t, y in first if not y]
-    passages = toxic_passages(toxic, ordinary) if toxic else []
-    base = max(ordinary, key=len, default=b" " * _BASE_BYTES)[:_BASE_BYTES].rjust(_BASE_BYTES)
+    passages: list[bytes] = []
+    common = b""
+    for language in sorted({row[2] or "" for row in first}):
+        toxic, ordinary = ([_plain(t) for t, y, lang in first if y == kind and (lang or "") == language] for kind in (1, 0))
+        if toxic and ordinary:
+            passages += toxic_passages(toxic, ordinary)
+        common += common_text(ordinary + toxic)
+    for passage in passages:
+        common = common.replace(passage.strip(), b"\0")
     # The zero bytes keep the end of one passage and the start of the next from matching.
     found = b"".join(passage + b"\0" for passage in reversed(passages))
-    model = ToxicityModel(found + base, bytes(len(found)) + base, base[-_LEAD:], ())
-    if not passages or len({y for _, y in second}) < 2:
-        share = (sum(y for _, y in rows) + 0.5) / (len(rows) + 1)
-        weights = np.array([0, 0, 0, 0, math.log(share / (1 - share))])
+    model = ToxicityModel(found + common + _LEAD, bytes(len(found)) + common + _LEAD, ())
+    if not passages or len({y for _, y, _ in second}) < 2:
+        share = (sum(y for _, y, _ in rows) + 0.5) / (len(rows) + 1)
+        weights = np.array([0.0] * len(LEVELS) + [math.log(share / (1 - share))])
     else:
-        tools = model.compressors()
-        seen = np.array([_evidence(t, model.lead, *tools) for t, _ in second])
-        weights = _fit(seen, np.array([y for _, y in second], float))
-    return ToxicityModel(model.toxic, model.ordinary, model.lead, tuple(map(float, weights)))
+        weights = _fit(_evidence([t for t, _, _ in second], model), np.array([y for _, y, _ in second], float))
+    return ToxicityModel(model.toxic, model.ordinary, tuple(map(float, weights)))
 
 
 def score_texts(model: ToxicityModel, texts: pd.Series) -> np.ndarray:
-    tools = model.compressors()
-    seen = np.array([_evidence(t, model.lead, *tools) for t in texts]).reshape(-1, 4)
     w = np.array(model.weights)
-    return 1 / (1 + np.exp(-np.clip(seen @ w[:-1] + w[-1], -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(_evidence(texts, model) @ w[:-1] + w[-1], -30, 30)))
 
 
 def score_column(text: Column, model: ToxicityModel) -> Column:
@@ -180,8 +218,11 @@ def score_column(text: Column, model: ToxicityModel) -> Column:
 
 
 def train_on(docs: DataFrame, labels: DataFrame, per_class: int = LEARN_PER_CLASS) -> ToxicityModel:
-    """A model from a bounded sample of labelled documents, the held-out third left out."""
-    return train(labelled_sample(docs, labels, "toxic", per_class, LEARN_MAX_CHARS))
+    """A model from a bounded sample of labelled documents, the held-out third left out.
+    Without a column ``lang`` all texts count as one language."""
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    return train(labelled_sample(docs, labels, "toxic", per_class, LEARN_MAX_CHARS, "lang"))
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
