@@ -200,6 +200,11 @@ def test_licence_templates_and_phrases(spark):
     assert (rows[1].n_base, rows[1].first_word, rows[1].last_word) == (2, 2, 6) and rows[0].first_word is None
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    text = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    assert licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "bsd"
+
+
 def test_benchmark_items_with_other_values_are_found(spark):
     item = "Anna has 12 apples and gives 5 apples to a friend who already had 12 pears in the old basket"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")

@@ -39,8 +39,8 @@ TEMPLATES = {
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Share of a template's words that a block must contain.
 CONTAINMENT = 0.8
-#: Blocks are lines; longer lines are cut into blocks of this many words, each of which
-#: starts half a block after the last. No template may be longer than half a block.
+#: Texts are cut into blocks of this many words, across line breaks; each starts half a
+#: block after the last. No template may be longer than half a block.
 BLOCK_WORDS = 64
 
 #: Bytes that make up words, A-Z as a-z; all others separate them.
@@ -122,11 +122,9 @@ class TemplateIndex:
         return best
 
 
-def blocks_of(text: str) -> Iterator[list[bytes]]:
-    for line in text.split("\n"):
-        words = words_of(line)
-        for k in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield words[k : k + BLOCK_WORDS]
+def blocks_of(words: list[bytes]) -> Iterator[list[bytes]]:
+    for k in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
+        yield words[k : k + BLOCK_WORDS]
 
 
 def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[int, str]]:
@@ -150,7 +148,7 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: Mapping[str, str]
     base = {label for _, label in places}
     found: dict[str, float] = {}
     if not index.prefix_words.isdisjoint(words):
-        for block in blocks_of(text):
+        for block in blocks_of(words):
             for label, share in index.matches(block).items():
                 found[label] = max(found.get(label, 0.0), share)
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
