@@ -205,6 +205,19 @@ def test_wrapped_licence_notices_are_found(spark):
     assert licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "bsd"
 
 
+def test_all_licences_of_a_block_are_found():
+    index = licences.TemplateIndex(licences.TEMPLATES, {})
+    for text, labels in {
+        "All rights reserved. Licensed under CC BY 4.0": "all-rights-reserved,cc-by",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-SA 4.0, written by Jo": "cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc,cc-by-sa",
+        "Licensed under the Apache License, Version 2.0, and released in May": "apache",
+        "Licensed under the Apache License, Version 2.0. Wort mit Wort": "apache",
+    }.items():
+        assert licences.scan_text(text, index)[5] == labels
+
+
 def test_benchmark_items_with_other_values_are_found(spark):
     item = "Anna has 12 apples and gives 5 apples to a friend who already had 12 pears in the old basket"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")

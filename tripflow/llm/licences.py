@@ -37,6 +37,9 @@ TEMPLATES = {
 }
 #: Phrases that name a licence by themselves, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+#: Words that tell similar licences apart: a template that has one is only found with it.
+#: ``marked`` makes those with a hyphen.
+NAMES = frozenset([b"mit-", b"apache", b"by-", b"by-nc", b"by-sa", b"by-nd"])
 #: Share of a template's words that a block must contain.
 CONTAINMENT = 0.8
 #: Texts are cut into blocks of this many words, across line breaks; each starts half a
@@ -54,6 +57,25 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+def marked(words: list[bytes]) -> list[bytes]:
+    """The words, with those marked that name a licence: "mit-" before "license" (German texts
+    have "mit" too), and the variants after "CC BY", or "by-" where none follows."""
+    if b"cc" not in words and b"mit" not in words:
+        return words
+    out = list(words)
+    for k in range(1, len(words)):
+        if words[k - 1] == b"mit" and words[k] in (b"license", b"licence"):
+            out[k - 1] = b"mit-"
+        elif words[k - 1 : k + 1] == [b"cc", b"by"]:
+            end = k + 1
+            while end < len(words) and words[end] in (b"nc", b"sa", b"nd"):
+                out[end] = b"by-" + words[end]
+                end += 1
+            if end == k + 1:
+                out[k] = b"by-"
+    return out
+
+
 def _numbered(words: list[bytes]) -> list[tuple[bytes, int]]:
     """Words as a set that keeps repeats: each with the number of its occurrence."""
     seen: Counter[bytes] = Counter()
@@ -69,10 +91,13 @@ class Template:
     label: str
     words: tuple[tuple[bytes, int], ...]  # rarest in the corpus first
     needed: int
+    names: frozenset[tuple[bytes, int]]
 
     def common(self, block: set[tuple[bytes, int]]) -> int:
         """How many of the template's words the block has; 0 if too few. Rare words come
         first, and the count ends once the places left can't make up for those missed."""
+        if not self.names <= block:
+            return 0
         found = 0
         for left, word in zip(range(len(self.words), 0, -1), self.words, strict=True):
             if found + left < self.needed:
@@ -89,37 +114,29 @@ class TemplateIndex:
         self.by_prefix: dict[bytes, list[Template]] = {}
         for label, texts in templates.items():
             for text in texts:
-                found = _numbered(words_of(text))
+                found = _numbered(marked(words_of(text)))
                 if not 0 < len(found) <= BLOCK_WORDS // 2:
                     raise ValueError(f"a template needs 1 to {BLOCK_WORDS // 2} words: {text!r}")
                 found.sort(key=lambda w: (frequency.get(w[0], 0), w))
                 needed = math.ceil(containment * len(found) - 1e-9)
-                template = Template(label, tuple(found), needed)
+                template = Template(label, tuple(found), needed, frozenset(w for w in found if w[0] in NAMES))
                 for word in {word for word, _ in found[: len(found) - needed + 1]}:
                     self.by_prefix.setdefault(word, []).append(template)
         self.prefix_words = frozenset(self.by_prefix)
 
     def matches(self, block: list[bytes]) -> dict[str, float]:
-        """The labels whose templates the block contains best, with the share contained.
-
-        A block that meets the threshold for several templates is given to those of
-        which it has most words, so that "CC BY-NC" isn't taken for "CC BY" too.
-        """
+        """The labels of all templates that the block contains, with the share contained."""
         held = set(_numbered(block))
-        best: dict[str, float] = {}
-        most = 0
+        shares: dict[str, float] = {}
         tried = set()
         for word in self.prefix_words.intersection(block):
             for template in self.by_prefix[word]:
-                if template.words in tried or len(block) < template.needed:
+                if template in tried or len(block) < template.needed:
                     continue
-                tried.add(template.words)
-                common = template.common(held)
-                if common and common >= most:
-                    if common > most:
-                        best, most = {}, common
-                    best[template.label] = max(best.get(template.label, 0), common / len(template.words))
-        return best
+                tried.add(template)
+                if common := template.common(held):
+                    shares[template.label] = max(shares.get(template.label, 0), common / len(template.words))
+        return shares
 
 
 def blocks_of(words: list[bytes]) -> Iterator[list[bytes]]:
@@ -147,8 +164,9 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: Mapping[str, str]
     places = phrase_places(words, phrases)
     base = {label for _, label in places}
     found: dict[str, float] = {}
-    if not index.prefix_words.isdisjoint(words):
-        for block in blocks_of(words):
+    notice_words = marked(words)
+    if not index.prefix_words.isdisjoint(notice_words):
+        for block in blocks_of(notice_words):
             for label, share in index.matches(block).items():
                 found[label] = max(found.get(label, 0.0), share)
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
@@ -158,13 +176,13 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: Mapping[str, str]
 
 def word_frequencies(docs: DataFrame, templates: Mapping[str, list[str]]) -> dict[bytes, int]:
     """In how many documents of the whole table each word of the templates stands."""
-    wanted = frozenset(w for texts in templates.values() for text in texts for w in words_of(text))
+    wanted = frozenset(w for texts in templates.values() for text in texts for w in marked(words_of(text)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found.update(wanted.intersection(words_of(text)))
+                found.update(wanted.intersection(marked(words_of(text))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "docs"]
         )
