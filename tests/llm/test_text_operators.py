@@ -192,6 +192,26 @@ def test_pseudonyms_are_valid_linked_and_one_to_one(spark):
     assert sorted(r.v for r in moved) == list(range(90))
 
 
+def test_phones_and_cards_of_all_lengths_are_replaced(spark):
+    # Made-up numbers, and card numbers that are published for tests.
+    values = ["212-555-0100", "1-212-555-0100", "+44 20 7946 0958", "+33 1 23 45 67 89", "+353 1 555 0100",
+              "3782 822463 10005", "378282246310005", "4222222222222", "3056 930902 5904", "6304 0000 0000 0000 000"]
+    text = [f"see {v}, and {v}." for v in values] + ["4111 1111 1111 1111 12 times", "2024-02-29 2024-03-01", "3782 822463 10006"]
+    docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")
+    done = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    shape = lambda t: "".join("0" if c.isdigit() else c for c in t)
+    for k, value in enumerate(values):
+        first, second = done[k].removeprefix("see ").removesuffix(".").split(", and ")
+        assert first == second != value and shape(first) == shape(value)
+        if k >= 5:
+            digits = [int(c) for c in reversed(first) if c.isdigit()]
+            assert sum(d if at % 2 == 0 else sum(divmod(2 * d, 10)) for at, d in enumerate(digits)) % 10 == 0
+    assert done[2].startswith("see +44 ") and done[4].startswith("see +353 ")
+    rest = [done[len(values) + k] for k in range(3)]
+    assert rest[0].endswith(" 12 times") and "4111 1111" not in rest[0]
+    assert "2024-02-29" not in rest[1] and "2024-03-01" not in rest[1] and rest[2] == text[-1]
+
+
 def test_licence_templates_and_phrases(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "See the MIT License and the mit license", "all rights", "x\nALL RIGHTS RESERVED.\ny",
              "permission is hereby granted free of charge to any person who obtains a copy of this software"]

@@ -27,13 +27,16 @@ KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
     r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?\"?[A-Za-z0-9_/+-]{8,})",
-    "phone": r"(?<![\d+])(?:\+1 ?)?\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
-    "card": r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
+    "phone": r"(?<![\d+])(?:\+1 ?)?\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    r"|(?<![\d+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)|(?<![\d+.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
+    "card": r"(?<![\d.-])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
 }
 FOUND = "|".join(KINDS.values())
+#: Country codes of phone numbers; those not listed have three digits.
+_COUNTRY = r"^\+((?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\d{3})"
 #: Dates move within blocks of this many days, 270 times 270 (about 200 years).
 _DAYS = 270
 _LOWER, _UPPER, _DIGIT = r"[a-z]", r"[A-Z]", r"[0-9]"
@@ -45,7 +48,7 @@ def _keyed(key: str, kind: str, round_no: Column, value: Column) -> Column:
     return F.conv(F.substring(digest, 1, 14), 16, 10).cast("long")
 
 
-def permuted_number(value: Column, high: int, low: int, key: str, kind: str) -> Column:
+def permuted_number(value: Column, high: int | Column, low: int | Column, key: str, kind: str) -> Column:
     """A keyed permutation of the numbers from 0 to ``high * low - 1``.
 
     The number's two parts take turns: each round adds a keyed function of one part to
@@ -60,10 +63,18 @@ def permuted_number(value: Column, high: int, low: int, key: str, kind: str) ->
             F.when(even, b).otherwise(F.pmod(b + _keyed(key, kind, round_no, a), F.lit(low))).alias("b"),
         )
 
-    start = F.struct(F.floor(value / low).cast("long").alias("a"), F.pmod(value, F.lit(low)).cast("long").alias("b"))
+    start = F.struct(F.call_function("div", value, F.lit(low)).cast("long").alias("a"), F.pmod(value, F.lit(low)).cast("long").alias("b"))
     return F.aggregate(F.array(*[F.lit(r) for r in range(ROUNDS)]), start, step, lambda h: h["a"] * low + h["b"])
 
 
+def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+    """A keyed permutation of the texts of as many digits, up to 18."""
+    size = F.length(digits)
+    power = lambda exponent: F.rpad(F.lit("1"), exponent.cast("int") + 1, "0").cast("long")
+    low = F.floor(size / 2)
+    return F.lpad(permuted_number(digits.try_cast("long"), power(size - low), power(low), key, kind).cast("string"), size, F.lit("0"))
+
+
 def _shifted(half: Column, other: Column, key: str, round_no: Column) -> Column:
     """Each letter and digit of ``half`` moved within its kind by a keyed amount."""
 
@@ -90,7 +101,7 @@ def permuted_text(value: Column, key: str) -> Column:
     return F.aggregate(F.array(*[F.lit(r) for r in range(4)]), start, step, lambda h: F.concat(h["a"], h["b"]))
 
 
-def _luhn_sum(digits: Column, odd: int) -> Column:
+def _luhn_sum(digits: Column, odd: Column) -> Column:
     """Sum of the digits, with every second one (from the ``odd``-th place) doubled."""
 
     def weighed(char: Column, at: Column) -> Column:
@@ -118,14 +129,17 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     part = lambda start, size: F.substring(digits, start, size).try_cast("long")
 
-    body = permuted_number(part(1, 15), 10**8, 10**7, key, "card")
-    card = _padded(body, 15)
-    check = F.pmod(-_luhn_sum(card, 0), F.lit(10)).cast("string")
-    valid_card = _luhn_sum(digits, 0) % 10 == 0
+    # A card of 16 digits may have another number behind it.
+    valid = lambda number: _luhn_sum(number, F.length(number) % 2) % 10 == 0
+    number = F.when(valid(digits), digits).when(valid(F.left(digits, F.lit(16))), F.left(digits, F.lit(16)))
+    body = permuted_digits(F.substr(number, F.lit(1), F.length(number) - 1), key, "card")
+    check = F.pmod(-_luhn_sum(body, F.length(number) % 2), F.lit(10)).cast("string")
+    card = F.concat(body, check, F.substr(digits, F.length(number) + 1))
 
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    subscriber = F.right(digits, F.lit(10)).try_cast("long")
-    phone = F.concat(country, _padded(permuted_number(subscriber, 10**5, 10**5, key, "phone"), 10))
+    country = F.when(value.startswith("+"), F.regexp_extract(F.concat(F.lit("+"), digits), _COUNTRY, 1)).otherwise(
+        F.substr(digits, F.lit(1), F.length(digits) - 10)
+    )
+    phone = F.concat(country, permuted_digits(F.substr(digits, F.length(country) + 1), key, "phone"))
 
     ssn = _padded(permuted_number(part(1, 9), 10**5, 10**4, key, "ssn"), 9)
 
@@ -148,7 +162,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(is_("email"), email)
         .when(is_("secret"), secret)
         .when(is_("phone"), _refilled(value, phone))
-        .when(is_("card"), F.when(valid_card, _refilled(value, F.concat(card, check))))
+        .when(is_("card"), F.when(number.isNotNull(), _refilled(value, card)))
         .when(is_("ssn"), _refilled(value, ssn))
         .when(is_("date"), F.date_format(moved, "yyyy-MM-dd"))
         .when(is_("ip") & F.forall(octets, lambda x: x < 256), ip),
