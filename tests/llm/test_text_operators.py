@@ -256,6 +256,14 @@ def test_similar_items_in_one_document_are_all_found(spark):
     assert {r.item_id for r in decontamination.contaminated(docs, benchmark).collect()} == {1, 2}
 
 
+def test_an_item_given_twice_with_other_values_is_found(spark):
+    item = "a train leaves at 9 and needs 3 hours for the 210 km to the old harbour on the far side of 2 hills"
+    variants = [item.replace("9", a).replace("3", b).replace("210", c) for a, b, c in (("7", "4", "350"), ("8", "5", "440"))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{prose(1, 30)} {variants[0]} {prose(2, 33)} {variants[1]} {prose(3, 20)}")], "doc_id long, text string")
+    assert [(r.item_id, r.exact) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, False)]
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     rows = cells.select(hilbert_shards.hilbert_index([F.col(c) for c in "abc"], 3).alias("at"), "a", "b", "c").orderBy("at").collect()

@@ -5,12 +5,12 @@ values keeps its template. Documents are cut into windows of a few words, and th
 windows' templates are joined by hash with those that start at any word of a benchmark
 item. A run of ``2 * WINDOW - 1`` shared words therefore always has a window in common.
 Last, the values behind the placeholders must correspond: one value of the item stands
-for one value in the document throughout. Only DataFrame functions are used.
+for one value in the document throughout one occurrence. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.shared import read_table, stored
@@ -66,30 +66,47 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
 
     ``windows`` counts the item's windows found, ``share`` relates them to those that a
     full copy has (1 at most), and ``exact`` is true if no value was changed. Changed
-    values must correspond to the item's one to one, unless all windows of a full copy are
-    there unchanged: an exact copy may stand beside a changed one or a similar item. Items of
+    values must correspond to the item's one to one, in the whole document or in one
+    occurrence of the item: a document may hold it several times with different values.
+    They need not if all windows of a full copy are there unchanged: an exact copy may stand
+    beside a changed one or a similar item. Items of
     fewer words than a window can't be found. Documents or items without text or id are
     passed over, repeated rows count once, and other columns are ignored.
     """
     items = stored(item_windows(benchmark.where("item_id IS NOT NULL")), "benchmark-windows")
-    windows = F.explode(F.regexp_extract_all(plain_words(F.col("text")), F.lit(f"({_WINDOWS})"), 1)).alias("window")
+    windows = F.posexplode(F.regexp_extract_all(plain_words(F.col("text")), F.lit(f"({_WINDOWS})"), 1)).alias("number", "window")
     found = (
         docs.where("doc_id IS NOT NULL").select("doc_id", windows)
-        .select("doc_id", "window", template(F.col("window")).alias("doc_template"))
+        .select("doc_id", "number", "window", template(F.col("window")).alias("doc_template"))
         .withColumn("key", F.xxhash64("doc_template"))
         .join(items, "key").where("doc_template = item_template")
         .withColumn("values", F.arrays_zip(F.col("item_slots").alias("a"), _slots(F.col("window")).alias("b")))
     )
     unchanged = lambda values: F.forall(values, lambda v: v["a"] == v["b"])
-    pairs = found.groupBy("doc_id", "item_id").agg(
-        F.size(F.collect_set("place")).alias("windows"), F.max("n_windows").alias("n_windows"),
-        F.size(F.collect_set(F.when(unchanged("values"), F.col("place")))).alias("unchanged"),
-        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+    one_to_one = lambda values: (F.size(values) == F.size(F.array_distinct(values["a"]))) & (
+        F.size(values) == F.size(F.array_distinct(values["b"]))
+    )
+    # Windows of one occurrence start nearly as far from their places in the item.
+    by_start = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(by_start) >= WINDOW, F.lit(False)).cast("int")
+    occurrences = (
+        found.withColumn("start", F.col("number") * WINDOW - F.col("place")).withColumn("apart", apart)
+        .withColumn("occurrence", F.sum("apart").over(by_start))
+        .groupBy("doc_id", "item_id", "occurrence").agg(
+            F.collect_set("place").alias("places"), F.max("n_windows").alias("n_windows"),
+            F.collect_set(F.when(unchanged("values"), F.col("place"))).alias("unchanged"),
+            F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+        )
+        .withColumn("whole", one_to_one(F.col("values")) & (F.size("places") / F.col("n_windows") >= least_share))
+    )
+    distinct = lambda name: F.array_distinct(F.flatten(F.collect_set(name)))
+    pairs = occurrences.groupBy("doc_id", "item_id").agg(
+        F.size(distinct("places")).alias("windows"), F.max("n_windows").alias("n_windows"),
+        F.size(distinct("unchanged")).alias("unchanged"), distinct("values").alias("values"), F.max("whole").alias("whole"),
     )
-    one_to_one = (F.size("values") == F.size(F.array_distinct("values.a"))) & (F.size("values") == F.size(F.array_distinct("values.b")))
     copied = F.col("unchanged") >= F.col("n_windows")
     share = F.least(F.lit(1.0), F.col("windows") / F.col("n_windows"))
-    return pairs.where((one_to_one | copied) & (share >= least_share)).select(
+    return pairs.where((one_to_one(F.col("values")) | F.col("whole") | copied) & (share >= least_share)).select(
         "doc_id", "item_id", "windows", share.alias("share"), unchanged("values").alias("exact")
     )
 
