@@ -31,6 +31,20 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def join_values(rows: DataFrame, values: DataFrame, key: str, copies: str, hot_share: int = 1000) -> DataFrame:
+    """``rows`` inner-joined with ``values``, which holds each ``key`` once and in ``copies``
+    the number of rows that carry it.
+
+    Rows with a common key don't gather in one task: keys of over ``1 / hot_share`` of all
+    rows are fewer than ``hot_share``, so they are broadcast. Both tables are read twice.
+    """
+    total = values.agg(F.sum(copies)).first()[0] or 0
+    is_hot = F.col(copies) * hot_share > total
+    hot, rare = values.where(is_hot).drop(copies), values.where(~is_hot).drop(copies)
+    among_rare = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rare, key)
+    return rows.join(F.broadcast(hot), key).unionByName(among_rare)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the ids that no classifier learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
