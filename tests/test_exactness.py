@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
+import struct
 import time
-from datetime import datetime
+from datetime import date, datetime
+from fractions import Fraction
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import same_rows
+
 from tripflow.functions.json import decode_json
-from tripflow.operators.aggregate import daily_totals
+from tripflow.functions.numeric import INT_MAX
+from tripflow.functions.time import day_of
+from tripflow.operators.aggregate import daily_totals, exact_sum
+from tripflow.operators.transform import run_sql
+from tripflow.plans.csv_files import DAILY_LEADERS_STATEMENT
 from tripflow.plans.leaders import daily_leaders
 from tripflow.plans.serving import stale_leader_rows
 from tripflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
@@ -37,6 +47,34 @@ def test_ten_tenths_are_one(spark):
     assert daily_totals(trips).first().total_duration == 1.0
 
 
+def test_halves_tie_with_their_sum_in_both_forms(spark):
+    """Two trips of 0.15 s last as long as one of 0.3 s, but not as one a little longer."""
+    rows = [(1, DAY, 0.15), (1, DAY, 0.15), (2, DAY, 0.3), (3, datetime(2023, 9, 2), 1e14), (4, datetime(2023, 9, 3), 1e-3),
+            (5, datetime(2023, 9, 3), 1e-3), (4, datetime(2023, 9, 3), 3e9), (5, datetime(2023, 9, 3), 3e9)]
+    trips = spark.createDataFrame(rows, "bike_id int, start_date timestamp, duration float")
+    expected = [(DAY.date(), 1, 0), (DAY.date(), 2, 0), (date(2023, 9, 2), 3, INT_MAX), (date(2023, 9, 3), 4, INT_MAX), (date(2023, 9, 3), 5, INT_MAX)]
+    for frame in (trips.coalesce(1), trips.repartition(5)):
+        assert same_rows(daily_leaders(frame).collect(), expected)
+        assert same_rows(run_sql(spark, DAILY_LEADERS_STATEMENT, trips=frame).collect(), expected)
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_totals_are_the_exact_sum_rounded_once(spark, kind):
+    pick = random.Random(7)
+    groups = {g: [pick.choice([0.15, 0.1, 3e9, -5.5, 1e14, -0.1, pick.uniform(-1e4, 1e4)]) for _ in range(20)] for g in range(30)}
+    if kind == "float":
+        groups = {g: [struct.unpack("f", struct.pack("f", v))[0] for v in values] for g, values in groups.items()}
+    frame = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], f"g int, v {kind}").repartition(4)
+    found = {r.g: r.total for r in frame.groupBy("g").agg(exact_sum("v").alias("total")).collect()}
+    assert found == {g: float(sum(map(Fraction, values))) for g, values in groups.items()}
+
+
+def test_the_last_microsecond_belongs_to_its_day(spark):
+    frame = spark.sql("SELECT timestamp_micros(13601087999999999L) AS late, timestamp_micros(-1L) AS early")
+    row = frame.select(day_of("late"), day_of("early"), F.expr("date_from_unix_date(157419)")).first()
+    assert row[0] == row[2] and row[1] == date(1969, 12, 31)
+
+
 def test_csv_numbers_are_plain_and_quotes_are_doubled(spark):
     def line(duration: str, name: str = "A") -> str:
         return f'1,{duration},9/1/2023 8:05,{name},7,9/1/2023 8:10,B,8,606,Subscriber,94107'
@@ -68,6 +106,13 @@ def test_json_dates_times_and_numbers_are_strict(spark):
     assert [r.d is None for r in days.select(decode_json("v", schema).alias("t")).select("t.d").collect()] == [True, True, True, False]
 
 
+def test_times_without_seconds_are_times(spark):
+    texts = ["2024-09-01T10:00Z", "2024-09-01T12:00+02:00", "2024-09-01T10:00", "2024-09-01T10:00:00.000Z"]
+    frame = spark.createDataFrame([('{"start_date": "%s"}' % t,) for t in texts], "v string")
+    found = {r.t.start_date for r in frame.select(decode_json("v", TRIP_TEXT_BIKE_SCHEMA).alias("t")).collect()}
+    assert found == {datetime(2024, 9, 1, 10)}
+
+
 def test_documents_keep_microseconds(spark, tmp_path):
     store = file_store(str(tmp_path / "docs"))
     rows = spark.createDataFrame([(datetime(2023, 9, 1, 8, 5, 0, 123456),)], "t timestamp")

@@ -53,7 +53,7 @@ def test_archive_restart_appends_nothing_twice(spark, tmp_path):
     assert same_rows(docs, parsed)
 
 
-def test_tail_shows_and_captures(spark, tmp_path, capsys):
+def test_tail_shows_every_row_in_full(spark, tmp_path):
     box = str(tmp_path / "inbox")
     os.makedirs(box)
     topic = file_topic(str(tmp_path / "topic"))
@@ -62,7 +62,8 @@ def test_tail_shows_and_captures(spark, tmp_path, capsys):
     shown = file_store(str(tmp_path / "shown"))
     inbox.tail_trip_messages(spark, topic, str(tmp_path / "ck2"), shown)
     assert read_documents(spark, shown, TRIP_TEXT_BIKE_SCHEMA).count() == 6
-    assert "Subscriber" in capsys.readouterr().out
+    lines = [r.value for r in spark.read.option("recursiveFileLookup", "true").text(shown.path).collect()]
+    assert len(lines) == 6 and all(f'"{c}":' in line for line in lines for c in TRIP_TEXT_BIKE_SCHEMA.names)
 
 
 def test_running_totals_survive_restart(spark, tmp_path):
@@ -133,8 +134,7 @@ def test_preview_sink_runs_to_the_end_of_the_inbox(spark, tmp_path):
     box = str(tmp_path / "inbox")
     os.makedirs(box)
     drop(box, "clean.csv", CLEAN_LINES, 0)
-    writer = preview_stream(stream_csv(spark, box, TRIP_SCHEMA)).option("checkpointLocation", str(tmp_path / "ck"))
-    query = run_stream(writer)
+    query = run_stream(preview_stream(stream_csv(spark, box, TRIP_SCHEMA), file_store(str(tmp_path / "out")), str(tmp_path / "ck")))
     assert query.exception() is None
     assert query.lastProgress["numInputRows"] == 6
 

@@ -16,6 +16,7 @@ DOCUMENT_OPTIONS = {**JSON_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SS
 
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+_ENDS_AT_MINUTE = r"^([^T]*T\d{2}:\d{2})(?=$|Z|[+-])"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,6 +58,7 @@ def decode_json(c: Column | str, schema: StructType, corrupt_column: str | None
             return row[name].alias(name)
         text = row[name]
         zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-        return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp")).alias(name)
+        with_seconds = F.regexp_replace(zoned, _ENDS_AT_MINUTE, "$1:00")
+        return F.when(text.rlike(ISO_TIME), with_seconds.try_cast("timestamp")).alias(name)
 
     return F.transform(F.array(parsed), lambda row: F.struct(*[field(row, f.name) for f in schema]))[0]

@@ -25,10 +25,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def day_number(micros: Column) -> Column:
+    """Days since 1970-01-01 of epoch microseconds, rounded down, in whole numbers."""
+    day = F.lit(MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, day), day)
+
+
 def day_of(ts: Column | str) -> Column:
     """UTC calendar day of a TIMESTAMP, independent of the session time zone."""
-    micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(day_number(F.unix_micros(_col(ts))).cast("int"))
 
 
 def parse_time(text: Column | str, fmt: str = CSV_TIMESTAMP_FORMAT, strict: bool = False) -> Column:

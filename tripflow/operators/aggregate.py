@@ -23,17 +23,36 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def exact_sum(measure: str | Column) -> Column:
-    """Sum of the non-NULL values, whatever the order of the rows, as a DOUBLE.
-
-    Values are summed as decimals with 15 places and rounded once, at the end. NaN,
-    infinities and values from 1e13 on don't fit and are summed as DOUBLE beside them.
+def exact_sum_sql(measure: str) -> str:
+    """SQL for the sum of the non-NULL values of the column ``measure``, as a DOUBLE that
+    doesn't depend on the order of the rows.
+
+    Values are added as whole numbers of 2^-52, in four parts of 26 bits whose sums can't
+    overflow, and the total is rounded once, at the end. What a DOUBLE has beyond 2^-52 (a
+    FLOAT has only under 2^-28) is added on its own. Infinities, NaN and values from 2^52
+    on are summed as DOUBLE beside them.
     """
-    value = (F.col(measure) if isinstance(measure, str) else measure).cast("double")
-    fits = F.abs(value) < F.lit(1e13)
-    exact = F.sum(F.when(fits, value).cast("decimal(28,15)")).cast("double")
-    rest = F.sum(F.when(~fits, value))
-    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
+    value = f"CAST({measure} AS DOUBLE)"
+    fits = f"abs({value}) < 4503599627370496D"
+    whole = f"TRY_CAST(CASE WHEN {fits} THEN {value} END AS BIGINT)"
+    units = f"(({value} - {whole}) * 4503599627370496D)"
+    part = f"TRY_CAST({units} AS BIGINT)"
+
+    def total(digits: str) -> str:
+        return f"(CAST(sum(shiftright({digits}, 26)) AS DECIMAL(38, 0)) * 67108864 + sum({digits} & 67108863))"
+
+    finer = f"sum({units} - {part})"
+    exact = (
+        f"(CAST({total(whole)} * 4503599627370496 + {total(part)} + CAST(floor({finer}) AS DECIMAL(38, 0)) AS DOUBLE)"
+        f" + ({finer} - floor({finer}))) / 4503599627370496D"
+    )
+    beside = f"sum(CASE WHEN NOT {fits} THEN {value} END)"
+    return f"CASE WHEN {beside} IS NULL THEN {exact} ELSE {beside} + coalesce({exact}, 0D) END"
+
+
+def exact_sum(measure: str) -> Column:
+    """:func:`exact_sum_sql` as a column."""
+    return F.expr(exact_sum_sql(f"`{measure}`"))
 
 
 def daily_totals(

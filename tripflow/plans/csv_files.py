@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import tables
+from tripflow.operators.aggregate import exact_sum_sql
 from tripflow.operators.transform import run_sql
 from tripflow.plans.leaders import daily_leaders
 from tripflow.schemas import LEADER_TEXT_BIKE_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
@@ -21,7 +22,7 @@ LEADER_CSV_FILES = 10
 
 # One statement over the view ``trips``: per-(UTC day, bike) totals in a derived
 # table, ranked within the day; NULL days and NULL totals never lead.
-DAILY_LEADERS_STATEMENT = """
+DAILY_LEADERS_STATEMENT = f"""
 SELECT max_date, bike_id,
        CAST(CASE WHEN total >= 2147483647 THEN 2147483647
                  WHEN total <= -2147483648 THEN -2147483648
@@ -30,8 +31,8 @@ FROM (
   SELECT ride_day AS max_date, bike_id, total,
          rank() OVER (PARTITION BY ride_day ORDER BY total DESC) AS day_rank
   FROM (
-    SELECT to_date(convert_timezone('UTC', start_date)) AS ride_day, bike_id,
-           CAST(sum(CAST(duration AS DECIMAL(28, 15))) AS DOUBLE) AS total
+    SELECT date_from_unix_date(CAST(floor(unix_seconds(start_date) / 86400) AS INT)) AS ride_day, bike_id,
+           {exact_sum_sql('duration')} AS total
     FROM trips
     GROUP BY ride_day, bike_id
   ) AS totals

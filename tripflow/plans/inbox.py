@@ -26,8 +26,8 @@ from tripflow.plans.messages import decode_trip_messages, recorded_topic, trip_m
 from tripflow.schemas import DAILY_TOTAL_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table
 from tripflow.sources.keyed import KeyedTable, scan_keyed_table, write_batch
-from tripflow.sources.stores import append_documents, read_documents
-from tripflow.streaming.sinks import append_documents_stream, for_each_batch, publish_stream, run_stream, writer_id
+from tripflow.sources.stores import read_documents
+from tripflow.streaming.sinks import append_documents_stream, for_each_batch, preview_stream, publish_stream, run_stream, writer_id
 from tripflow.streaming.sources import stream_csv, stream_topic
 from tripflow.workspace import new_folder
 
@@ -57,22 +57,13 @@ def tail_trip_messages(
     spark: SparkSession,
     topic: Endpoint,
     checkpoint: str,
-    capture: Endpoint | None = None,
+    shown: Endpoint,
     until: str | float | None = "available",
 ) -> None:
-    """Replay the topic from the start, printing each decoded micro-batch with
-    cells untruncated; with ``capture``, every decoded row is also kept there. Rows pass
-    through the driver one partition at a time."""
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        if capture is not None:
-            append_documents(batch, capture, batch_id, writer_id(checkpoint))
-        print(f"Batch {batch_id}:", *batch.columns, sep=" | ")
-        for row in batch.toLocalIterator():
-            print(*row, sep=" | ")
-
+    """Replay the topic from the start and show each decoded micro-batch, cells untruncated,
+    as lines of text in its own folder under ``shown``. The tasks write the lines."""
     stream = decode_trip_messages(stream_topic(spark, topic, "earliest"))
-    run_stream(for_each_batch(stream, show, checkpoint), until)
+    run_stream(preview_stream(stream, shown, checkpoint), until)
 
 
 def running_totals_table(endpoint: Endpoint) -> KeyedTable:
@@ -273,7 +264,7 @@ def incremental_daily_leaders(
             leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior, files)
             leaders = leaders.persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
-                f"{rejects}/batch={batch_id:012d}")
+                f"{rejects}/batch={writer_id(checkpoint)}{batch_id:012d}")
             good = leaders.where(F.col("bike_id").isNotNull()).withColumn("write_batch", F.lit(batch_id))
             write_batch(good, table, batch_id, unique_keys=True)
         finally:
@@ -298,9 +289,9 @@ def archive_trip_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def tail_trip_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay and show the recorded trip topic; returns every decoded row."""
     root = new_folder(spark, "trip-tail")
-    capture = file_store(f"{root}/shown")
-    tail_trip_messages(spark, recorded_topic(tables_dir, "trip_messages"), f"{root}/checkpoint", capture)
-    return read_documents(spark, capture, TRIP_TEXT_BIKE_SCHEMA)
+    shown = file_store(f"{root}/shown")
+    tail_trip_messages(spark, recorded_topic(tables_dir, "trip_messages"), f"{root}/checkpoint", shown)
+    return read_documents(spark, shown, TRIP_TEXT_BIKE_SCHEMA)
 
 
 class InboxFolders:

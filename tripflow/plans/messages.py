@@ -90,8 +90,9 @@ def publish_trips(trips: DataFrame, topic: Endpoint) -> None:
 
 
 def recorded_topic(tables_dir: str, name: str) -> Endpoint:
-    """A recorded topic table ``<tables_dir>/<name>.parquet`` as a file topic."""
-    return Endpoint("parquet", tables_dir.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"})
+    """A recorded topic table ``<tables_dir>/<name>.parquet``, one file or a folder of files, as
+    a file topic."""
+    return file_topic(tables.table_path(tables_dir, name))
 
 
 def message_text(spark: SparkSession, topic: Endpoint) -> DataFrame:
@@ -222,3 +223,14 @@ SELECT id, duration, timezone('UTC', start_date) AS start_date, start_station_na
        zip_code
 FROM ({_TRIP_FIELDS_SQL})
 """
+
+# DuckDB: the last message of each trip id, as the 11 trip columns.
+STORE_TRIP_MESSAGES_BY_ID_SQL = f"""
+WITH decoded AS ({_TRIP_FIELDS_SQL})
+SELECT id, duration, timezone('UTC', start_date) AS start_date, start_station_name, start_station_id,
+       timezone('UTC', end_date) AS end_date, end_station_name, end_station_id, bike_id, subscription_type,
+       zip_code
+FROM decoded JOIN (SELECT topic_partition, msg_offset, msg_ts FROM trip_messages) USING (topic_partition, msg_offset)
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_ts DESC, msg_offset DESC, topic_partition DESC) = 1
+"""

@@ -56,7 +56,7 @@ def store_leader_batch(batch: DataFrame, batch_id: int, table: KeyedTable, rejec
     try:
         (marked.where(F.col("reason").isNotNull())
          .select("topic_partition", "msg_offset", F.col("value").cast("string").alias("value"), "reason")
-         .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id:012d}"))
+         .write.mode("overwrite").parquet(f"{rejects}/batch={writer}{batch_id:012d}"))
         good = marked.where(F.col("reason").isNull()).select(
             "max_date", "bike_id", F.col("max_duration").cast("int").alias("max_duration"),
             F.col("msg_ts").alias("write_time"), F.col("msg_offset").alias("write_offset"),
@@ -221,7 +221,7 @@ def serve_daily_leaders_from_csv_job(spark: SparkSession, tables_dir: str) -> Da
     """Raw trip files to one Parquet file, then the whole chain from that file."""
     run = ServingFolders(spark, "serve-csv")
     parquet = f"{run.root}/trips-parquet"
-    convert_trips_csv_to_parquet(trip_files_from_lines(tables.trip_lines(spark, tables_dir)), parquet)
+    convert_trips_csv_to_parquet(trip_files_from_lines(tables.trip_lines(spark, tables_dir)), parquet, files=1)
     trips = spark.read.schema(TRIP_SCHEMA).parquet(parquet)
     serve_daily_leaders(spark, trips, run.topic, run.table, run.rejects, run.index, run.checkpoint)
     return read_index(spark, run.index)

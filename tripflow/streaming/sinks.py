@@ -6,18 +6,16 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.functions.json import DOCUMENT_OPTIONS
 from tripflow.sources.endpoints import Endpoint
 from tripflow.sources.keyed import KeyedTable, write_batch
 from tripflow.sources.stores import append_documents
 from tripflow.sources.topic import publish_batch
 
 
-#: More rows than any micro-batch that could be printed.
-ALL_ROWS = 2**31 - 100
-
-
 def writer_id(checkpoint: str) -> str:
     """A short name for the stream that keeps its progress in ``checkpoint``. Batch ids
     count from 0 for every checkpoint, so batch folders carry this name too."""
@@ -60,9 +58,18 @@ def append_documents_stream(stream: DataFrame, collection: Endpoint, checkpoint:
     )
 
 
-def preview_stream(stream: DataFrame, rows: int = ALL_ROWS) -> DataStreamWriter:
-    """Print the rows of each micro-batch, or its first ``rows``, with cells untruncated."""
-    return stream.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
+def preview_stream(stream: DataFrame, shown: Endpoint, checkpoint: str) -> DataStreamWriter:
+    """Show every row of each micro-batch as a line of text, cells untruncated and NULLs
+    written out, in a folder for the micro-batch under ``shown``.
+
+    Each task writes its own rows, so a micro-batch of any size can be shown; to follow the
+    stream, read the newest folder. A replayed batch is shown once.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        text = batch.select(F.to_json(F.struct("*"), {**DOCUMENT_OPTIONS, "ignoreNullFields": "false"}).alias("value"))
+        text.write.mode("overwrite").text(f"{shown.path}/batch={writer_id(checkpoint)}{batch_id:012d}")
+
+    return for_each_batch(stream, show, checkpoint)
 
 
 def run_stream(writer: DataStreamWriter, until: str | float | None = "available") -> StreamingQuery:
