@@ -1,9 +1,8 @@
 """Benchmark decontamination by templates.
 
 Numbers, names and units become typed placeholders, so a question that was given other
-values keeps its template. Documents are cut into windows of a few words, and the
-windows' templates are joined by hash with those that start at any word of a benchmark
-item. A run of ``2 * WINDOW - 1`` shared words therefore always has a window in common.
+values keeps its template. The windows of a few words that start at every word of a
+document are joined by the hash of their template with those of the benchmark items.
 Last, the values behind the placeholders must correspond: one value of the item stands
 for one value in the document throughout one occurrence. Only DataFrame functions are used.
 """
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.shared import read_table, stored
+from tripflow.llm.shared import read_table, stored, unused_name
 
 WINDOW = 5
 #: Share of an item's windows that a document must have.
@@ -39,81 +38,109 @@ def template(words: Column) -> Column:
     return F.when(words.rlike(rf"[\d{_NAME}]"), F.regexp_replace(typed, rf"{_NAME}\S+", "<name>")).otherwise(words)
 
 
-def _slots(words: Column) -> Column:
-    """The values that the template leaves out."""
-    return F.when(words.rlike(rf"[\d{_NAME}]"), F.regexp_extract_all(words, F.lit(rf"((?:\d|{_NAME})\S*)"), 1)).otherwise(
-        F.array().cast("array<string>")
+def windows(texts: DataFrame) -> DataFrame:
+    """The windows of ``texts(text, ...)``: its other columns, ``place`` (the first word's) and
+    ``key``, a hash of the window's template. Texts of fewer words than a window have none.
+
+    A text is cut into windows without overlap ``WINDOW`` times, beginning one word later
+    each time.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    types = texts.select(*others, template(plain_words(F.col("text"))).alias("types"))
+    starts = [F.struct(F.lit(k).alias("first"), F.regexp_replace("types", rf"^(?:\S+ ){{{k}}}", "").alias("rest")) for k in range(WINDOW)]
+    shifted = types.select(*others, F.inline(F.array(*starts)))
+    cut = shifted.select(*others, "first", F.posexplode(F.regexp_extract_all("rest", F.lit(_WINDOWS), 0)).alias("number", "window"))
+    return cut.select(*others, (F.col("first") + F.col("number") * WINDOW).alias("place"), F.xxhash64("window").alias("key"))
+
+
+def occurrences(docs: DataFrame, benchmark: DataFrame, least_share: float) -> DataFrame:
+    """Where texts have the template of an item, or of ``least_share`` of its windows:
+    (doc_id, text_hash, item_id, occurrence, n_windows, places), the last being pairs of a
+    place in the text and one in the item."""
+    items = windows(benchmark.where("item_id IS NOT NULL").select("item_id", "text")).distinct()
+    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
+    items = stored(items.withColumnRenamed("place", "item_place").join(sizes, "item_id"), "benchmark-windows")
+    text = ["doc_id", "text_hash"]
+    found = windows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")).join(items, "key")
+    # Windows of one occurrence start nearly as far from their places in the item.
+    start = F.col("place") - F.col("item_place")
+    by_start = Window.partitionBy(*text, "item_id").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(by_start) >= WINDOW, F.lit(False)).cast("int")
+    return (
+        found.withColumn("start", start).withColumn("apart", apart).withColumn("occurrence", F.sum("apart").over(by_start))
+        .groupBy(*text, "item_id", "occurrence")
+        .agg(F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("place", "item_place")).alias("places"))
+        .where(F.size(F.array_distinct(F.col("places.item_place"))) / F.col("n_windows") >= least_share)
     )
 
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows that start at every word of every item: (item_id, n_windows, place, key,
-    item_slots). ``n_windows`` is how many disjoint windows a copy of the item must have."""
-    words = F.split(plain_words(F.col("text")), " ")
-    at = F.explode(F.sequence(F.lit(0), F.size("words") - WINDOW)).alias("place")
-    return (
-        benchmark.select("item_id", words.alias("words")).where(F.size("words") >= WINDOW)
-        .select("item_id", "words", at)
-        .select("item_id", F.greatest(F.lit(1), F.floor((F.size("words") - WINDOW + 1) / WINDOW)).alias("n_windows"), "place",
-                F.array_join(F.slice("words", F.col("place") + 1, WINDOW), " ").alias("window"))
-        .select("item_id", "n_windows", "place", F.xxhash64(template(F.col("window"))).alias("key"),
-                template(F.col("window")).alias("item_template"), _slots(F.col("window")).alias("item_slots"))
+def found_items(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """(doc_id, text_hash, item_id, windows, share, exact) for every text that holds an item, by
+    the rules of :func:`contaminated`. Texts are told apart by id and hash, so repeated and
+    missing ids do no harm."""
+    likely = stored(occurrences(docs, benchmark, least_share), "likely-copies")
+    texts = likely.select(F.col("doc_id").alias("likely_id"), F.col("text_hash").alias("likely_hash")).distinct()
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    is_likely = hashed["doc_id"].eqNullSafe(texts["likely_id"]) & (hashed["text_hash"] == texts["likely_hash"])
+    split = lambda frame, name: frame.withColumn(name, F.split(plain_words(F.col("text")), " ")).drop("text")
+    words = stored(split(hashed.join(texts, is_likely, "left_semi").distinct(), "words"), "likely-texts")
+    item_words = split(benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct(), "item_words")
+
+    same_text = likely["doc_id"].eqNullSafe(words["doc_id"]) & (likely["text_hash"] == words["text_hash"])
+    both = likely.join(words.select("doc_id", "text_hash", "words"), same_text).drop(words["doc_id"]).drop(words["text_hash"])
+    both = both.join(item_words, "item_id")
+    window = lambda array, place: F.slice(F.col(array), place + 1, WINDOW)
+    compared = F.transform("places", lambda p: F.struct(
+        p["item_place"].alias("item_place"),
+        F.filter(F.arrays_zip(window("item_words", p["item_place"]).alias("a"), window("words", p["place"]).alias("b")),
+                 lambda v: (v["a"] != v["b"]) | v["a"].rlike(rf"^[\d{_NAME}]")).alias("values"),
+    ))
+    # Where neither word has a placeholder, they can differ only if hashes collide.
+    is_value = lambda v: v["a"].rlike(rf"^[\d{_NAME}]") | v["a"].rlike(f"^(?:{UNITS})$")
+    real = F.filter(compared, lambda w: F.forall(w["values"], is_value))
+    # The whole item, word for word, from where its first word would stand. Which words count
+    # as names depends on what stands before the item.
+    written = lambda words: F.replace(F.array_join(words, " "), F.lit(_NAME), F.lit(""))
+    starts = F.array_distinct(F.transform("places", lambda p: p["place"] - p["item_place"]))
+    length = F.size("item_words")
+    is_copy = F.exists(starts, lambda at: F.when(at >= 0, written(F.slice("words", at + 1, length)) == written(F.col("item_words"))))
+    judged = both.select(
+        "doc_id", "text_hash", "item_id", "n_windows", F.coalesce(is_copy, F.lit(False)).alias("is_copy"),
+        F.size(F.array_distinct(real["item_place"])).alias("windows"), F.array_distinct(F.flatten(real["values"])).alias("values"),
+    )
+    values, share, is_copy = F.col("values"), F.col("windows") / F.col("n_windows"), F.col("is_copy")
+    one_to_one = (F.size(values) == F.size(F.array_distinct(values["a"]))) & (F.size(values) == F.size(F.array_distinct(values["b"])))
+    return judged.where((share >= least_share) & (one_to_one | is_copy)).groupBy("doc_id", "text_hash", "item_id").agg(
+        F.max("windows").alias("windows"), F.max(share).alias("share"), F.max(is_copy).alias("exact")
     )
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold benchmark items: (doc_id, item_id, windows, share, exact).
 
-    ``windows`` counts the item's windows found, ``share`` relates them to those that a
-    full copy has (1 at most), and ``exact`` is true if no value was changed. Changed
-    values must correspond to the item's one to one, in the whole document or in one
-    occurrence of the item: a document may hold it several times with different values.
-    They need not if all windows of a full copy are there unchanged: an exact copy may stand
-    beside a changed one or a similar item. Items of
-    fewer words than a window can't be found. Documents or items without text or id are
-    passed over, repeated rows count once, and other columns are ignored.
+    ``windows`` counts the item's windows found in one occurrence of it, and ``share``
+    relates them to all its windows. ``exact`` says whether the whole item stands there
+    word for word; otherwise its changed values correspond to the item's one to one within
+    an occurrence. Items of fewer words than a window can't be found.
+
+    Null and empty texts, and items without an id, are passed over. Rows that repeat an id
+    and text count once; texts that share an id, or have none, are judged singly. Other
+    columns are ignored; an empty table gives an empty one.
     """
-    items = stored(item_windows(benchmark.where("item_id IS NOT NULL")), "benchmark-windows")
-    windows = F.posexplode(F.regexp_extract_all(plain_words(F.col("text")), F.lit(f"({_WINDOWS})"), 1)).alias("number", "window")
-    found = (
-        docs.where("doc_id IS NOT NULL").select("doc_id", windows)
-        .select("doc_id", "number", "window", template(F.col("window")).alias("doc_template"))
-        .withColumn("key", F.xxhash64("doc_template"))
-        .join(items, "key").where("doc_template = item_template")
-        .withColumn("values", F.arrays_zip(F.col("item_slots").alias("a"), _slots(F.col("window")).alias("b")))
-    )
-    unchanged = lambda values: F.forall(values, lambda v: v["a"] == v["b"])
-    one_to_one = lambda values: (F.size(values) == F.size(F.array_distinct(values["a"]))) & (
-        F.size(values) == F.size(F.array_distinct(values["b"]))
-    )
-    # Windows of one occurrence start nearly as far from their places in the item.
-    by_start = Window.partitionBy("doc_id", "item_id").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("start").over(by_start) >= WINDOW, F.lit(False)).cast("int")
-    occurrences = (
-        found.withColumn("start", F.col("number") * WINDOW - F.col("place")).withColumn("apart", apart)
-        .withColumn("occurrence", F.sum("apart").over(by_start))
-        .groupBy("doc_id", "item_id", "occurrence").agg(
-            F.collect_set("place").alias("places"), F.max("n_windows").alias("n_windows"),
-            F.collect_set(F.when(unchanged("values"), F.col("place"))).alias("unchanged"),
-            F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
-        )
-        .withColumn("whole", one_to_one(F.col("values")) & (F.size("places") / F.col("n_windows") >= least_share))
-    )
-    distinct = lambda name: F.array_distinct(F.flatten(F.collect_set(name)))
-    pairs = occurrences.groupBy("doc_id", "item_id").agg(
-        F.size(distinct("places")).alias("windows"), F.max("n_windows").alias("n_windows"),
-        F.size(distinct("unchanged")).alias("unchanged"), distinct("values").alias("values"), F.max("whole").alias("whole"),
-    )
-    copied = F.col("unchanged") >= F.col("n_windows")
-    share = F.least(F.lit(1.0), F.col("windows") / F.col("n_windows"))
-    return pairs.where((one_to_one(F.col("values")) | F.col("whole") | copied) & (share >= least_share)).select(
-        "doc_id", "item_id", "windows", share.alias("share"), unchanged("values").alias("exact")
-    )
+    return found_items(docs, benchmark, least_share).drop("text_hash")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold benchmark items; all columns stay."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without those that hold benchmark items; all columns stay.
+
+    Each text is judged by itself, also where ids repeat or are missing.
+    """
+    found = found_items(docs, benchmark).select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    found = stored(found, "contaminated")
+    name = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(name, F.xxhash64("text"))
+    is_found = hashed["doc_id"].eqNullSafe(found["found_id"]) & (hashed[name] == found["found_hash"])
+    return hashed.join(found, is_found, "left_anti").drop(name)
 
 
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

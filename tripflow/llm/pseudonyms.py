@@ -21,20 +21,24 @@ from pyspark.sql import functions as F
 from tripflow.llm.shared import read_table
 
 ROUNDS = 8
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?\"?"
 #: Each kind of value and how it is written. Where two could begin at one place, the
-#: first is taken.
+#: first is taken. Every repeat has a bound, so the search takes time in proportion to the
+#: text, whatever it holds. A secret mixes letters and digits; a word after "secret:" doesn't.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,256}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,9}\.[A-Za-z]{2,63}",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-    r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?\"?[A-Za-z0-9_/+-]{8,})",
+    rf"|{_SECRET_NAME}(?=[A-Za-z_/+-]{{0,255}}\d)(?=[\d_/+-]{{0,255}}[A-Za-z])[A-Za-z0-9_/+-]{{8,256}})",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "phone": r"(?<![\d+])(?:\+1 ?)?\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|(?<![\d+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)|(?<![\d+.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "card": r"(?<![\d.-])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./-])(?:\d{1,2}\.\d{1,2}\.|\d{1,2}/\d{1,2}/)\d{4}(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
 }
-FOUND = "|".join(KINDS.values())
+#: All begin at the start of a word or a number, or at + or (. Testing that first is quick.
+FOUND = rf"(?:(?<![A-Za-z0-9])(?=[A-Za-z0-9._%+(-])|(?<=[A-Za-z])(?=[0-9+(]))(?:{'|'.join(KINDS.values())})"
 #: Country codes of phone numbers; those not listed have three digits.
 _COUNTRY = r"^\+((?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\d{3})"
 #: Dates move within blocks of this many days, 270 times 270 (about 200 years).
@@ -111,12 +115,45 @@ def _luhn_sum(digits: Column, odd: Column) -> Column:
     return F.aggregate(F.transform(F.split(digits, ""), weighed), F.lit(0), lambda a, b: a + b)
 
 
-def _refilled(format_: Column, digits: Column) -> Column:
-    """``format_`` with its digits replaced by ``digits``, in order."""
+def _iban_remainder(text: Column) -> Column:
+    """The text read as a number, with A to Z as 10 to 35, modulo 97."""
+
+    def step(rest: Column, char: Column) -> Column:
+        return F.when(char.rlike(_DIGIT), rest * 10 + char.try_cast("int")).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), step)
+
+
+def _moved_date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, written as ``value`` is: yyyy-MM-dd, d.M.yyyy or M/d/yyyy (or
+    d/M/yyyy where that can't be), with or without zeros."""
+    pads = ~value.rlike(r"(^|[./])\d[./]")
+    forms = [("yyyy-MM-dd", "yyyy-MM-dd"), ("d.M.yyyy", "dd.MM.yyyy"), ("M/d/yyyy", "MM/dd/yyyy"), ("d/M/yyyy", "dd/MM/yyyy")]
+    moved = []
+    for plain, padded in forms:
+        day = F.unix_date(F.try_to_date(value, plain)).cast("long")
+        within = permuted_number(F.pmod(day, F.lit(_DAYS**2)), _DAYS, _DAYS, key, "date")
+        date = F.date_from_unix_date((F.floor(day / _DAYS**2) * _DAYS**2 + within).cast("int"))
+        moved.append(F.when(pads, F.date_format(date, padded)).otherwise(F.date_format(date, plain)))
+    return F.when(value.contains("-"), moved[0]).when(value.contains("."), moved[1]).otherwise(F.coalesce(*moved[2:]))
+
+
+def _moved_iban(value: Column, key: str) -> Column:
+    """The pseudonym of an account number, with the same country and valid check digits."""
+    compact = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.left(compact, F.lit(2)), F.substr(compact, F.lit(5))
+    moved = permuted_text(account, key)
+    check = _padded(98 - _iban_remainder(F.concat(moved, country, F.lit("00"))), 2)
+    is_valid = _iban_remainder(F.concat(account, F.left(compact, F.lit(4)))) == 1
+    return F.when(is_valid, _refilled(value, F.concat(country, check, moved), "[A-Z0-9]", "[^A-Z0-9]"))
+
+
+def _refilled(format_: Column, characters: Column, filled: str = _DIGIT, others: str = r"\D") -> Column:
+    """``format_`` with its digits (or what ``filled`` matches) replaced by ``characters``, in order."""
     chars = F.split(format_, "")
-    place = lambda at: F.length(F.regexp_replace(F.substr(format_, F.lit(1), at + 1), r"\D", ""))
+    place = lambda at: F.length(F.regexp_replace(F.substr(format_, F.lit(1), at + 1), others, ""))
     return F.array_join(
-        F.transform(chars, lambda c, at: F.when(c.rlike(_DIGIT), F.substr(digits, place(at), F.lit(1))).otherwise(c)), ""
+        F.transform(chars, lambda c, at: F.when(c.rlike(filled), F.substr(characters, place(at), F.lit(1))).otherwise(c)), ""
     )
 
 
@@ -143,16 +180,12 @@ def pseudonym(value: Column, key: str) -> Column:
 
     ssn = _padded(permuted_number(part(1, 9), 10**5, 10**4, key, "ssn"), 9)
 
-    day = F.unix_date(F.try_to_date(value, "yyyy-MM-dd")).cast("long")
-    block = F.floor(day / _DAYS**2)
-    moved = F.date_from_unix_date((block * _DAYS**2 + permuted_number(F.pmod(day, F.lit(_DAYS**2)), _DAYS, _DAYS, key, "date")).cast("int"))
-
     octets = F.transform(F.split(value, r"\."), lambda x: x.try_cast("long"))
     address = reduce(lambda a, k: a * 256 + F.get(octets, F.lit(k)), range(1, 4), F.get(octets, F.lit(0)))
     host = permuted_number(address, 1 << 16, 1 << 16, key, "ip")
     ip = F.concat_ws(".", *[(F.floor(host / 256**k) % 256).cast("string") for k in (3, 2, 1, 0)])
 
-    name = F.regexp_extract(value, r"^((?i:password|passwd|secret|token|api_?key) ?[=:] ?\"?|AKIA)", 1)
+    name = F.regexp_extract(value, rf"^({_SECRET_NAME}|AKIA)", 1)
     secret = F.concat(name, permuted_text(F.substr(value, F.length(name) + 1), key))
     at = F.instr(value, "@")
     email = F.concat(permuted_text(F.substr(value, F.lit(1), at - 1), key), F.substr(value, at))
@@ -161,10 +194,11 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(
         F.when(is_("email"), email)
         .when(is_("secret"), secret)
+        .when(is_("iban"), _moved_iban(value, key))
         .when(is_("phone"), _refilled(value, phone))
         .when(is_("card"), F.when(number.isNotNull(), _refilled(value, card)))
         .when(is_("ssn"), _refilled(value, ssn))
-        .when(is_("date"), F.date_format(moved, "yyyy-MM-dd"))
+        .when(is_("date"), _moved_date(value, key))
         .when(is_("ip") & F.forall(octets, lambda x: x < 256), ip),
         value,
     )
@@ -173,7 +207,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced; all else stays.
 
-    Null texts stay null, and texts without personal values are unchanged.
+    Null texts stay null, and texts without personal values are unchanged. Repeated rows
+    stay repeated, each with the same pseudonyms.
     """
     source = F.col(text)
     between = F.split(source, FOUND, -1)
