@@ -33,6 +33,10 @@ BYTES_AT_ONCE = 1 << 20
 #: A pair of ids (a, b) is stored as a * PAIR_BASE + b.
 PAIR_BASE = 1 << 32
 
+#: Counted id pairs up to which the counts are broadcast, about 150 MB; beyond, they are joined
+#: by a shuffle. Both vocabularies are fixed, so the pairs level off as a corpus grows.
+MOST_BROADCAST_PAIRS = 2_000_000
+
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 _ALIGNED = (
     "text_hash string, copies long, n_a long, n_b long, n_groups long, n_links long, "
@@ -245,6 +249,8 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None) -> DataFrame:
     aligned = texts.select("text", "text_hash", "copies").mapInArrow(_aligned_batches(folder or tokenizer_folder()), _ALIGNED)
     aligned = stored(aligned.withColumn("text_no", F.monotonically_increasing_id()), "aligned-texts")
     counts = stored(pair_counts(aligned), "token-pairs")
+    if counts.count() <= MOST_BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
 
     linked = aligned.select("text_no", F.explode("pairs").alias("p")).select("text_no", "p.pair", "p.times")
     sums = linked.join(counts, "pair").groupBy("text_no").agg(
