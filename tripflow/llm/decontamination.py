@@ -17,6 +17,9 @@ from tripflow.llm.shared import read_table, stored, unused_name
 WINDOW = 5
 #: Share of an item's windows that a document must have.
 LEAST_SHARE = 0.5
+#: Texts with likely copies, at two numbers each, up to which they are broadcast to pick out
+#: their words, about 100 MB; beyond, they are joined by a shuffle.
+MOST_BROADCAST_TEXTS = 2_000_000
 #: Words that are units when they follow a number.
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|min|h|days?|weeks?|years?|hours?|minutes?|seconds?|miles?|dollars?|euros?|percent"
 
@@ -80,6 +83,9 @@ def found_items(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAS
     missing ids do no harm."""
     likely = stored(occurrences(docs, benchmark, least_share), "likely-copies")
     texts = likely.select(F.col("doc_id").alias("likely_id"), F.col("text_hash").alias("likely_hash")).distinct()
+    texts = stored(texts, "likely-ids")
+    if texts.count() <= MOST_BROADCAST_TEXTS:
+        texts = F.broadcast(texts)
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     is_likely = hashed["doc_id"].eqNullSafe(texts["likely_id"]) & (hashed["text_hash"] == texts["likely_hash"])
     split = lambda frame, name: frame.withColumn(name, F.split(plain_words(F.col("text")), " ")).drop("text")
@@ -137,6 +143,8 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     found = found_items(docs, benchmark).select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
     found = stored(found, "contaminated")
+    if found.count() <= MOST_BROADCAST_TEXTS:
+        found = F.broadcast(found)
     name = unused_name(docs, "text_hash")
     hashed = docs.withColumn(name, F.xxhash64("text"))
     is_found = hashed["doc_id"].eqNullSafe(found["found_id"]) & (hashed[name] == found["found_hash"])
