@@ -24,8 +24,7 @@ START = datetime(2023, 9, 1)
 def test_jobs_equal_their_sql(spark, small_tables, odd_tables, job, sql):
     for folder in (small_tables, odd_tables):
         rows = [tuple(r) for r in job(spark, folder).collect()]
-        expected = [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in r) for r in duckdb_rows(folder, sql)]
-        assert rows and same_rows(rows, expected)
+        assert rows and same_rows(rows, duckdb_rows(folder, sql))
 
 
 def _trips(seed: int, n: int = 160) -> list[dict]:

@@ -154,11 +154,11 @@ def daily_station_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_station_flow(tables.trips(spark, tables_dir))
 
 
-# DuckDB statements of what the jobs above return, over a view ``trips`` in a UTC session.
+# DuckDB statements of what the jobs above return, over a view ``trips``.
 # The most bikes in use are always reached as some trip starts, or at midnight.
 DAILY_PEAK_BIKES_IN_USE_SQL = """
 WITH used AS (
-  SELECT DISTINCT bike_id, start_date AS s, end_date AS e FROM trips
+  SELECT DISTINCT bike_id, timezone('UTC', start_date) AS s, timezone('UTC', end_date) AS e FROM trips
   WHERE bike_id IS NOT NULL AND end_date > start_date
 ), moments AS (
   SELECT DISTINCT s AS t FROM used UNION SELECT DISTINCT date_trunc('day', s) FROM used
@@ -184,8 +184,8 @@ WITH single AS (
   WHERE bike_id IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
     AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
 ), paired AS (
-  SELECT bike_id, lag(end_station_id) OVER w AS from_station_id, lag(end_date) OVER w AS left_at,
-         start_station_id AS to_station_id, start_date AS taken_at
+  SELECT bike_id, lag(end_station_id) OVER w AS from_station_id, timezone('UTC', lag(end_date) OVER w) AS left_at,
+         start_station_id AS to_station_id, timezone('UTC', start_date) AS taken_at
   FROM single
   WINDOW w AS (PARTITION BY bike_id ORDER BY start_date, end_date, start_station_id, end_station_id)
 )
@@ -194,9 +194,9 @@ SELECT * FROM paired WHERE from_station_id <> to_station_id AND taken_at >= left
 
 DAILY_STATION_FLOW_SQL = """
 WITH events AS (
-  SELECT CAST(start_date AS DATE) AS ride_day, start_station_id AS station_id, 1 AS departs FROM trips
+  SELECT CAST(timezone('UTC', start_date) AS DATE) AS ride_day, start_station_id AS station_id, 1 AS departs FROM trips
   UNION ALL
-  SELECT CAST(end_date AS DATE), end_station_id, 0 FROM trips
+  SELECT CAST(timezone('UTC', end_date) AS DATE), end_station_id, 0 FROM trips
 )
 SELECT ride_day, station_id, sum(departs)::BIGINT AS departures, sum(1 - departs)::BIGINT AS arrivals,
        sum(1 - 2 * departs)::BIGINT AS net_change
