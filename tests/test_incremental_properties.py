@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import same_rows
+from tripflow.operators.aggregate import sum_parts
 from tripflow.plans.inbox import leaders_after_each_file
 
 DAYS = [date(2021, 3, 1) + timedelta(days=i) for i in range(3)]
@@ -54,9 +55,8 @@ def test_range_queries_equal_replay(spark, touches, prior):
         partials[key] = p if old == "absent" else (None if old is None and p is None else (old or 0.0) + (p or 0.0))
     rows = [(d, b, s, p) for (d, b, s), p in partials.items()]
     files = max(s for _, _, s, _ in rows)
-    got = leaders_after_each_file(
-        spark.createDataFrame(rows, "ride_day date, bike_id int, step int, p double"),
-        spark.createDataFrame(prior, "ride_day date, bike_id int, prior double"),
-        files,
-    ).collect()
+    before = [(d, b, 0, v) for d, b, v in prior]
+    parts = spark.createDataFrame(rows + before, "ride_day date, bike_id int, step int, p double").groupBy(
+        "ride_day", "bike_id", "step").agg(*sum_parts("p"))
+    got = leaders_after_each_file(parts, files).collect()
     assert same_rows(got, replay(rows, prior, files))

@@ -187,6 +187,24 @@ def test_incremental_leaders_ignore_files_per_micro_batch(spark, tmp_path):
         assert same_rows(inbox.read_table(spark, run.table).collect(), expected), per_batch
 
 
+def test_incremental_leaders_keep_ties_of_exact_totals(spark, tmp_path):
+    # Made-up files: beside 3e9, a DOUBLE has no room for the last bits of 0.1 as a FLOAT.
+    # Both bikes ride equally long, but meet the large values in another order.
+    rides = {"a": [(1, "3000000000"), (2, "0.1")], "b": [(1, "0.1"), (2, "3000000000")],
+             "c": [(1, "-3000000000"), (2, "0.3")], "d": [(1, "0.3"), (2, "-3000000000")]}
+    box = str(tmp_path / "inbox")
+    os.makedirs(box)
+    for i, (name, values) in enumerate(rides.items()):
+        drop(box, f"{name}.csv", [CLEAN_LINES[0]] + [
+            f"{i},{value},3/1/2021 12:00,Alder,1,3/1/2021 12:30,Birch,2,{bike},Customer,1" for bike, value in values], i)
+    for per_batch in (1, None):
+        run = inbox.InboxFolders(spark, "exact-ties")
+        inbox.incremental_daily_leaders(spark, box, run.table, run.rejects, run.month_totals, run.checkpoint,
+                                        max_files_per_trigger=per_batch)
+        found = {(r.bike_id, r.max_duration) for r in inbox.read_table(spark, run.table).collect()}
+        assert found == {(1, 0), (2, 0)}, per_batch
+
+
 def test_covering_nodes_tile_every_range(spark):
     from pyspark.sql import functions as F
     from tripflow.plans.inbox import _covering_nodes

@@ -23,15 +23,15 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def exact_sum_sql(measure: str) -> str:
-    """SQL for the sum of the non-NULL values of the column ``measure``, as a DOUBLE that
-    doesn't depend on the order of the rows.
+# Columns that hold an unfinished exact sum. Sums of each column over any groups, in any
+# order, are the parts of the sum over all of them.
+SUM_PARTS = ("units", "finer", "beside")
 
-    Values are added as whole numbers of 2^-52, in four parts of 26 bits whose sums can't
-    overflow, and the total is rounded once, at the end. What a DOUBLE has beyond 2^-52 (a
-    FLOAT has only under 2^-28) is added on its own. Infinities, NaN and values from 2^52
-    on are summed as DOUBLE beside them.
-    """
+
+def _sum_parts_sql(measure: str) -> tuple[str, str, str]:
+    """SQL for the parts of the sum of ``measure``: whole numbers of 2^-52, added in four parts
+    of 26 bits whose sums can't overflow; what a DOUBLE has beyond 2^-52 (a FLOAT has only
+    under 2^-28); and infinities, NaN and values from 2^52 on, as DOUBLE."""
     value = f"CAST({measure} AS DOUBLE)"
     fits = f"abs({value}) < 4503599627370496D"
     whole = f"TRY_CAST(CASE WHEN {fits} THEN {value} END AS BIGINT)"
@@ -41,15 +41,38 @@ def exact_sum_sql(measure: str) -> str:
     def total(digits: str) -> str:
         return f"(CAST(sum(shiftright({digits}, 26)) AS DECIMAL(38, 0)) * 67108864 + sum({digits} & 67108863))"
 
-    finer = f"sum({units} - {part})"
+    return (
+        f"({total(whole)} * 4503599627370496 + {total(part)})",
+        f"sum({units} - {part})",
+        f"sum(CASE WHEN NOT {fits} THEN {value} END)",
+    )
+
+
+def _rounded_sql(units: str, finer: str, beside: str) -> str:
     exact = (
-        f"(CAST({total(whole)} * 4503599627370496 + {total(part)} + CAST(floor({finer}) AS DECIMAL(38, 0)) AS DOUBLE)"
+        f"(CAST({units} + CAST(floor({finer}) AS DECIMAL(38, 0)) AS DOUBLE)"
         f" + ({finer} - floor({finer}))) / 4503599627370496D"
     )
-    beside = f"sum(CASE WHEN NOT {fits} THEN {value} END)"
     return f"CASE WHEN {beside} IS NULL THEN {exact} ELSE {beside} + coalesce({exact}, 0D) END"
 
 
+def exact_sum_sql(measure: str) -> str:
+    """SQL for the sum of the non-NULL values of the column ``measure``, as a DOUBLE that
+    doesn't depend on the order of the rows: its parts are rounded once, at the end."""
+    return _rounded_sql(*_sum_parts_sql(measure))
+
+
+def sum_parts(measure: str) -> list[Column]:
+    """Aggregates for the :data:`SUM_PARTS` of ``measure``, to be added up further."""
+    units, finer, beside = _sum_parts_sql(f"`{measure}`")
+    return [F.expr(f"CAST({units} AS DECIMAL(38, 0))").alias("units"), F.expr(finer).alias("finer"), F.expr(beside).alias("beside")]
+
+
+def rounded_sum() -> Column:
+    """The sum that the :data:`SUM_PARTS` columns of a row stand for; NULL if nothing was added."""
+    return F.expr(_rounded_sql(*SUM_PARTS))
+
+
 def exact_sum(measure: str) -> Column:
     """:func:`exact_sum_sql` as a column."""
     return F.expr(exact_sum_sql(f"`{measure}`"))

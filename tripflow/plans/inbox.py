@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tripflow.functions.numeric import truncate_to_int
 from tripflow.functions.time import day_of
-from tripflow.operators.aggregate import daily_totals, rows_at_group_max
+from tripflow.operators.aggregate import SUM_PARTS, daily_totals, rounded_sum, sum_parts
 from tripflow.plans.messages import decode_trip_messages, recorded_topic, trip_messages
 from tripflow.schemas import DAILY_TOTAL_SCHEMA, LEADER_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_BIKE_SCHEMA
 from tripflow.sources.endpoints import Endpoint, file_store, file_table
@@ -89,18 +89,19 @@ def streaming_daily_totals(
     run_stream(writer, until)
 
 
-# Month snapshots of running (day, bike) totals, stored under the incremental job's
+# Month snapshots of running (day, bike) totals, as parts of exact sums, stored under the incremental job's
 # totals folder as ride_month=<month>/batch=<micro-batch> (both from folder names).
 MONTH_TOTALS_SCHEMA = StructType(
     [
         StructField("ride_day", DateType(), True),
         StructField("bike_id", IntegerType(), True),
-        StructField("total_duration", DoubleType(), True),
+        StructField("units", DecimalType(38, 0), True),
+        StructField("finer", DoubleType(), True),
+        StructField("beside", DoubleType(), True),
         StructField("batch", LongType(), True),
         StructField("ride_month", DateType(), True),
     ]
 )
-MONTH_TOTALS_COLUMNS = ["ride_month", "ride_day", "bike_id", "total_duration"]
 
 
 def incremental_leader_table(endpoint: Endpoint) -> KeyedTable:
@@ -144,14 +145,50 @@ def _path_nodes(step: Column, levels: int) -> Column:
                      for level in range(levels + 1)])
 
 
-def leaders_after_each_file(partials: DataFrame, prior: DataFrame, files: int) -> DataFrame:
+def running_totals(partials: DataFrame, last: int) -> DataFrame:
+    """How long each bike's running total of a day stays what it is.
+
+    ``partials`` holds the parts of one sum per (ride_day, bike_id, step), steps running to
+    at most ``last``. One row per span of steps [start, end) with a total: ride_day,
+    bike_id, start, end, total.
+    """
+    by_bike = Window.partitionBy("ride_day", "bike_id").orderBy("step")
+    so_far = by_bike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return partials.select(
+        "ride_day", "bike_id", F.col("step").alias("start"), F.coalesce(F.lead("step").over(by_bike), F.lit(last + 1)).alias("end"),
+        *[F.sum(part).over(so_far).cast(partials.schema[part].dataType).alias(part) for part in SUM_PARTS],
+    ).select("ride_day", "bike_id", "start", "end", rounded_sum().alias("total")).where(F.col("total").isNotNull())
+
+
+def tree_levels(last: int) -> int:
+    """Levels of a segment tree over the steps 0 to ``last``."""
+    return max(1, (last + 1).bit_length())
+
+
+def spans_by_node(spans: DataFrame, levels: int) -> DataFrame:
+    """The spans of :func:`running_totals`, once for each tree node that they are made of."""
+    return spans.select("ride_day", "bike_id", "start", "total",
+                        F.explode(_covering_nodes(F.col("start"), F.col("end"), levels)).alias("n")) \
+        .select("ride_day", "bike_id", "start", "total", "n.level", "n.node")
+
+
+def largest_after_each_step(by_node: DataFrame, steps: DataFrame, levels: int) -> DataFrame:
+    """The day's largest running total (``day_max``) after each (ride_day, step) of ``steps``."""
+    node_max = by_node.groupBy("ride_day", "level", "node").agg(F.max("total").alias("node_max"))
+    return (steps.select("ride_day", "step", F.explode(_path_nodes(F.col("step"), levels)).alias("n"))
+            .select("ride_day", "step", "n.level", "n.node")
+            .join(node_max, ["ride_day", "level", "node"])
+            .groupBy("ride_day", "step").agg(F.max("node_max").alias("day_max")))
+
+
+def leaders_after_each_file(partials: DataFrame, files: int) -> DataFrame:
     """Each day's leaders as they stand after every file that touches the day,
     reduced to the last value written per (day, bike).
 
-    ``partials`` holds one total ``p`` per (ride_day, bike_id, step), ``step`` being
-    the file's place (1..``files``) in arrival order; ``prior`` holds the running
-    totals before the first of these files. A bike's running total is constant
-    between the files that touch it, which gives one interval of steps per
+    ``partials`` holds the parts of one sum per (ride_day, bike_id, step), ``step`` being
+    the file's place (1..``files``) in arrival order among those that touch the day; step 0
+    holds the running totals before the first of these files. A bike's running total is
+    constant between the files that touch it, which gives one interval of steps per
     (bike, touch). A day's largest total after step i is then a range maximum over
     the intervals alive at i, and a bike led during an interval exactly when the
     smallest of those maxima over the interval's query steps equals its total.
@@ -159,39 +196,9 @@ def leaders_after_each_file(partials: DataFrame, prior: DataFrame, files: int) -
     and step emits O(log files) rows: no pairs of bikes and steps are formed.
     Returns max_date, bike_id and max_duration (the total when last a leader).
     """
-    levels = max(1, (files + 1).bit_length())
-    by_bike = Window.partitionBy("ride_day", "bike_id").orderBy("step")
-    running = by_bike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    touch = partials.select(
-        "ride_day", "bike_id", "step",
-        F.sum("p").over(running).alias("cum"), F.count("p").over(running).alias("seen"),
-        F.coalesce(F.lead("step").over(by_bike), F.lit(files + 1)).alias("until"),
-    ).alias("t")
-    before = prior.alias("b")
-    same_bike = (F.col("t.ride_day") == F.col("b.ride_day")) & F.col("t.bike_id").eqNullSafe(F.col("b.bike_id"))
-    touched = touch.join(before, same_bike, "left").select(
-        F.col("t.ride_day").alias("ride_day"), F.col("t.bike_id").alias("bike_id"),
-        F.col("t.step").alias("start"), F.col("t.until").alias("end"),
-        F.when(F.col("b.prior").isNull() & (F.col("t.seen") == 0), F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.col("b.prior"), F.lit(0.0)) + F.coalesce(F.col("t.cum"), F.lit(0.0))).alias("total"),
-    )
-    first = partials.groupBy("ride_day", "bike_id").agg(F.min("step").alias("first")).alias("f")
-    before_first = prior.alias("b").join(
-        first, (F.col("b.ride_day") == F.col("f.ride_day")) & F.col("b.bike_id").eqNullSafe(F.col("f.bike_id")), "left"
-    ).select(
-        F.col("b.ride_day").alias("ride_day"), F.col("b.bike_id").alias("bike_id"), F.lit(0).alias("start"),
-        F.coalesce(F.col("f.first"), F.lit(files + 1)).alias("end"), F.col("b.prior").alias("total"),
-    )
-    intervals = touched.unionByName(before_first).where(F.col("total").isNotNull())
-    spans = intervals.select("ride_day", "bike_id", "start", "total",
-                             F.explode(_covering_nodes(F.col("start"), F.col("end"), levels)).alias("n")) \
-        .select("ride_day", "bike_id", "start", "total", "n.level", "n.node")
-    node_max = spans.groupBy("ride_day", "level", "node").agg(F.max("total").alias("node_max"))
-    queries = partials.select("ride_day", "step").distinct()
-    day_max = (queries.select("ride_day", "step", F.explode(_path_nodes(F.col("step"), levels)).alias("n"))
-               .select("ride_day", "step", "n.level", "n.node")
-               .join(node_max, ["ride_day", "level", "node"])
-               .groupBy("ride_day", "step").agg(F.max("node_max").alias("day_max")))
+    levels = tree_levels(files)
+    spans = spans_by_node(running_totals(partials, files), levels)
+    day_max = largest_after_each_step(spans, partials.where("step > 0").select("ride_day", "step").distinct(), levels)
     node_min = (day_max.select("ride_day", "day_max", F.explode(_path_nodes(F.col("step"), levels)).alias("n"))
                 .select("ride_day", "day_max", "n.level", "n.node")
                 .groupBy("ride_day", "level", "node").agg(F.min("day_max").alias("node_min")))
@@ -228,15 +235,15 @@ def incremental_daily_leaders(
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        # One pass over the files: totals per (file, day, bike); the files that touch
-        # a day are then numbered in arrival order.
+        # One pass over the files: totals per (file, day, bike). The files that touch a day
+        # are then numbered within it, in arrival order.
         per_file = (batch.groupBy("__file", "__mtime", day_of("start_date").alias("ride_day"), "bike_id")
-                    .agg(F.sum(F.col("duration").cast("double")).alias("p"))
+                    .agg(*sum_parts("duration"))
                     .where(F.col("ride_day").isNotNull()))
-        order = per_file.select("__file", "__mtime").distinct().withColumn(
-            "step", F.row_number().over(Window.orderBy("__mtime", "__file")))
-        partials = (per_file.join(order, ["__file", "__mtime"])
-                    .select("ride_day", "bike_id", "step", "p")
+        order = per_file.select("ride_day", "__mtime", "__file").distinct().withColumn(
+            "step", F.row_number().over(Window.partitionBy("ride_day").orderBy("__mtime", "__file")))
+        partials = (per_file.join(order, ["ride_day", "__mtime", "__file"])
+                    .select("ride_day", "bike_id", "step", *SUM_PARTS)
                     .withColumn("ride_month", F.trunc("ride_day", "month")).persist())
         leaders = None
         try:
@@ -245,23 +252,18 @@ def incremental_daily_leaders(
             if summary is None or not summary.months:
                 return
             months, files = sorted(summary.months), int(summary.files)
+            known = partials
             prior_files = latest_snapshots(spark, totals, months, batch_id)
-            month_rows = partials.groupBy("ride_month", "ride_day", "bike_id").agg(F.sum("p").alias("total_duration"))
-            prior = None
             if prior_files:
-                earlier = (spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*prior_files)
-                           .select(*MONTH_TOTALS_COLUMNS))
-                month_rows = month_rows.unionByName(earlier)
-                prior = earlier.join(partials.select("ride_day").distinct(), "ride_day", "left_semi").select(
-                    "ride_day", "bike_id", F.col("total_duration").alias("prior"))
-            if prior is None:
-                prior = spark.createDataFrame([], "ride_day date, bike_id int, prior double")
-            snapshot = month_rows.groupBy("ride_month", "ride_day", "bike_id").agg(
-                F.sum("total_duration").alias("total_duration"))
-            (snapshot.withColumn("batch", F.lit(batch_id).cast("long")).repartition("ride_month")
+                earlier = spark.read.schema(MONTH_TOTALS_SCHEMA).option("basePath", totals).parquet(*prior_files)
+                known = partials.unionByName(earlier.drop("batch").withColumn("step", F.lit(0)))
+            snapshot = known.groupBy("ride_month", "ride_day", "bike_id").agg(
+                *[F.sum(part).cast(MONTH_TOTALS_SCHEMA[part].dataType).alias(part) for part in SUM_PARTS])
+            (snapshot.withColumn("batch", F.lit(batch_id).cast("long")).repartition("ride_month", "ride_day")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ride_month", "batch").parquet(totals))
-            leaders = leaders_after_each_file(partials.select("ride_day", "bike_id", "step", "p"), prior, files)
+            touched = known.join(partials.select("ride_day").distinct(), "ride_day", "left_semi")
+            leaders = leaders_after_each_file(touched, files)
             leaders = leaders.persist()
             leaders.where(F.col("bike_id").isNull()).write.mode("overwrite").parquet(
                 f"{rejects}/batch={writer_id(checkpoint)}{batch_id:012d}")
