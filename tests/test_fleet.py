@@ -20,6 +20,8 @@ START = datetime(2023, 9, 1)
     (fleet.route_travel_times_job, fleet.ROUTE_TRAVEL_TIMES_SQL),
     (fleet.bike_relocations_job, fleet.BIKE_RELOCATIONS_SQL),
     (fleet.daily_station_flow_job, fleet.DAILY_STATION_FLOW_SQL),
+    (fleet.double_booked_trips_job, fleet.DOUBLE_BOOKED_TRIPS_SQL),
+    (fleet.monthly_ridership_report_job, fleet.MONTHLY_RIDERSHIP_REPORT_SQL),
 ])
 def test_jobs_equal_their_sql(spark, small_tables, odd_tables, job, sql):
     for folder in (small_tables, odd_tables):
@@ -102,7 +104,30 @@ def test_station_flow_judges_both_ends_apart_in_one_scan(spark, tmp_path):
     assert same_rows(flow.collect(), expected)
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_double_bookings_equal_a_comparison_with_every_earlier_trip(spark, seed):
+    rides = sorted({(t["bike_id"], t["start_date"], t["end_date"]) for t in _trips(seed)
+                    if None not in (t["bike_id"], t["start_date"], t["end_date"]) and t["end_date"] > t["start_date"]})
+    expected = []
+    for ride in rides:
+        busy = max((other[2] for other in rides if other[0] == ride[0] and other < ride), default=START)
+        if busy > ride[1]:
+            expected.append((*ride, busy))
+    assert expected and same_rows(fleet.double_booked_trips(_frame(spark, _trips(seed))).collect(), expected)
+
+
+def test_ridership_subtotals_count_a_bike_once(spark):
+    rides = [(1, " Subscriber", 0.1), (1, "CUSTOMER", 3e9), (2, "subscriber ", float("nan")), (None, "  ", None), (2, None, -3e9)]
+    trips = [{"bike_id": b, "subscription_type": s, "duration": d, "start_date": START} for b, s, d in rides]
+    tenth = 0.10000000149011612  # 0.1 as a FLOAT
+    month = START.date()
+    groups = [("subscriber", 2, 2, tenth), ("customer", 1, 1, 3e9), ("unknown", 2, 1, -3e9), (None, 5, 2, tenth)]
+    assert same_rows(fleet.monthly_ridership_report(_frame(spark, trips)).collect(),
+                     [(m, *group) for m in (month, None) for group in groups])
+
+
 def test_empty_trips_give_empty_results(spark):
     none = spark.createDataFrame([], TRIP_SCHEMA)
-    for job in (fleet.daily_peak_bikes_in_use, fleet.route_travel_times, fleet.bike_relocations, fleet.daily_station_flow):
+    for job in (fleet.daily_peak_bikes_in_use, fleet.route_travel_times, fleet.bike_relocations, fleet.daily_station_flow,
+                fleet.double_booked_trips, fleet.monthly_ridership_report):
         assert job(none).count() == 0

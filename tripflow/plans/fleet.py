@@ -1,5 +1,5 @@
-"""Where the bikes are: bikes in use, bikes moved between stations, station balance and
-travel times, all from typed trips.
+"""Where the bikes are: bikes in use, bikes moved between stations, station balance, travel
+times, impossible trips and ridership, all from typed trips.
 
 Every job works on UTC days and compares station ids as exact text. Windows run within a
 day, so neither a busy bike nor a busy station gathers its whole history in one task.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow import tables
 from tripflow.functions.time import MICROS_PER_DAY, day_number, day_of
+from tripflow.operators.aggregate import SUM_PARTS, rounded_sum, sum_parts
 
 
 def daily_peak_bikes_in_use(trips: DataFrame) -> DataFrame:
@@ -134,6 +135,48 @@ def daily_station_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def double_booked_trips(trips: DataFrame) -> DataFrame:
+    """Trips that start while the same bike is still out on an earlier one.
+
+    A bike's trips follow by start_date and end_date. Rows without a bike or either time, and
+    those that don't end after their start, take no part; repeated rows are one trip.
+    Columns: bike_id, start_date, end_date, busy_until (the latest end of any earlier trip).
+
+    Ends are compared within each day of a bike, and the latest end of each day is carried
+    into the next ones.
+    """
+    single = (trips.where("bike_id IS NOT NULL AND end_date > start_date").select("bike_id", "start_date", "end_date").distinct()
+              .withColumn("day", day_of("start_date")))
+    past = Window.partitionBy("bike_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = single.groupBy("bike_id", "day").agg(F.max("end_date").alias("latest")).select(
+        "bike_id", "day", F.max("latest").over(past).alias("carried"))
+    earlier = Window.partitionBy("bike_id", "day").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = single.withColumn("same_day", F.max("end_date").over(earlier))
+    return same_day.join(carried, ["bike_id", "day"]).select(
+        "bike_id", "start_date", "end_date", F.greatest("same_day", "carried").alias("busy_until")
+    ).where("busy_until > start_date")
+
+
+def monthly_ridership_report(trips: DataFrame) -> DataFrame:
+    """Trips, different bikes and exact riding time per month and rider type, with subtotals.
+
+    In a subtotal, what it covers is NULL: rider_type in a month's, month in a rider type's,
+    both overall. Rider types ignore case and outer spaces; without one it is 'unknown'.
+    Trips without a start take no part; durations that are NULL or NaN add nothing. Columns:
+    month, rider_type, trips, bikes, total_duration.
+
+    Trips are first added up per bike, so that only those sums are repeated for subtotals.
+    """
+    rider = F.lower(F.trim("subscription_type"))
+    per_bike = trips.where("start_date IS NOT NULL").select(
+        F.trunc(day_of("start_date"), "month").alias("month"), F.when(rider != "", rider).otherwise("unknown").alias("rider_type"),
+        "bike_id", F.nanvl("duration", F.lit(None).cast("float")).alias("duration"),
+    ).groupBy("month", "rider_type", "bike_id").agg(F.count("*").alias("n"), *sum_parts("duration"))
+    return per_bike.cube("month", "rider_type").agg(
+        F.sum("n").alias("trips"), F.count_distinct("bike_id").alias("bikes"), *[F.sum(part).alias(part) for part in SUM_PARTS]
+    ).select("month", "rider_type", "trips", "bikes", F.coalesce(rounded_sum(), F.lit(0.0)).alias("total_duration"))
+
+
 def daily_peak_bikes_in_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily peak of bikes in use, to size the fleet."""
     return daily_peak_bikes_in_use(tables.trips(spark, tables_dir))
@@ -154,6 +197,16 @@ def daily_station_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_station_flow(tables.trips(spark, tables_dir))
 
 
+def double_booked_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impossible trips, which inflate the daily leaders."""
+    return double_booked_trips(tables.trips(spark, tables_dir))
+
+
+def monthly_ridership_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the scheme is used, month by month and by whom."""
+    return monthly_ridership_report(tables.trips(spark, tables_dir))
+
+
 # DuckDB statements of what the jobs above return, over a view ``trips``.
 # The most bikes in use are always reached as some trip starts, or at midnight.
 DAILY_PEAK_BIKES_IN_USE_SQL = """
@@ -203,3 +256,25 @@ SELECT ride_day, station_id, sum(departs)::BIGINT AS departures, sum(1 - departs
 FROM events WHERE ride_day IS NOT NULL AND station_id IS NOT NULL
 GROUP BY ALL
 """
+
+DOUBLE_BOOKED_TRIPS_SQL = """
+SELECT bike_id, timezone('UTC', start_date) AS start_date, timezone('UTC', end_date) AS end_date,
+       timezone('UTC', busy) AS busy_until
+FROM (
+  SELECT *, max(end_date) OVER (PARTITION BY bike_id ORDER BY start_date, end_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy
+  FROM (SELECT DISTINCT bike_id, start_date, end_date FROM trips WHERE bike_id IS NOT NULL AND end_date > start_date)
+)
+WHERE busy > start_date
+"""
+
+MONTHLY_RIDERSHIP_REPORT_SQL = """
+WITH rides AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', start_date)) AS DATE) AS month,
+         coalesce(nullif(lower(trim(subscription_type)), ''), 'unknown') AS rider_type, bike_id,
+         CASE WHEN NOT isnan(duration) THEN CAST(duration AS DOUBLE) END AS duration
+  FROM trips WHERE start_date IS NOT NULL
+)
+SELECT month, rider_type, count(*) AS trips, count(DISTINCT bike_id) AS bikes, coalesce(fsum(duration), 0) AS total_duration
+FROM rides GROUP BY CUBE (month, rider_type)
+"""

@@ -167,7 +167,7 @@ FROM d
 """
 
 # DuckDB: trip messages as the 11 trip columns, bike_id as text.
-_TRIP_FIELDS_SQL = r"""
+TRIP_FIELDS_SQL = r"""
   WITH m AS (
     SELECT topic_partition, msg_offset, decode(value) AS v FROM trip_messages
   ), d AS (
@@ -197,14 +197,14 @@ _TRIP_FIELDS_SQL = r"""
 """
 
 QUARANTINE_TRIP_MESSAGES_SQL = f"""
-SELECT topic_partition, msg_offset, v AS value FROM ({_TRIP_FIELDS_SQL})
+SELECT topic_partition, msg_offset, v AS value FROM ({TRIP_FIELDS_SQL})
 WHERE id IS NULL AND duration IS NULL AND start_date IS NULL AND start_station_name IS NULL
   AND start_station_id IS NULL AND end_date IS NULL AND end_station_name IS NULL AND end_station_id IS NULL
   AND bike_id IS NULL AND subscription_type IS NULL AND zip_code IS NULL
 """
 
 DAILY_LEADERS_FROM_TRIP_MESSAGES_SQL = f"""
-WITH trips AS ({_TRIP_FIELDS_SQL}),
+WITH trips AS ({TRIP_FIELDS_SQL}),
 totals AS (
   SELECT CAST(timezone('UTC', start_date) AS DATE) AS ride_day, bike_id,
          sum(CAST(duration AS DOUBLE)) AS total
@@ -221,12 +221,12 @@ DECODED_TRIP_MESSAGES_SQL = f"""
 SELECT id, duration, timezone('UTC', start_date) AS start_date, start_station_name, start_station_id,
        timezone('UTC', end_date) AS end_date, end_station_name, end_station_id, bike_id, subscription_type,
        zip_code
-FROM ({_TRIP_FIELDS_SQL})
+FROM ({TRIP_FIELDS_SQL})
 """
 
 # DuckDB: the last message of each trip id, as the 11 trip columns.
 STORE_TRIP_MESSAGES_BY_ID_SQL = f"""
-WITH decoded AS ({_TRIP_FIELDS_SQL})
+WITH decoded AS ({TRIP_FIELDS_SQL})
 SELECT id, duration, timezone('UTC', start_date) AS start_date, start_station_name, start_station_id,
        timezone('UTC', end_date) AS end_date, end_station_name, end_station_id, bike_id, subscription_type,
        zip_code
