@@ -179,6 +179,17 @@ def test_archives_read_back(spark, tmp_path):
     assert [(r.page_id, bytes(r.payload)) for r in chosen] == [(4, b"short")]
 
 
+def test_reading_tasks_grow_with_the_archive_bytes(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://{k}", prose(k, 400)) for k in range(40)], "page_id long, url string, html string")
+    index = warc.write_archives(pages.coalesce(1), str(tmp_path))
+    total = index.agg(F.sum("length")).first()[0]
+    for stretch, tasks in ((total, 1), (total // 8, 8)):
+        read = warc.read_records(index, str(tmp_path), ["page_id", "payload_digest"], stretch)
+        assert read.rdd.getNumPartitions() in (tasks, tasks + 1)
+        assert {r.page_id: r.payload_digest for r in read.collect()} == {
+            k: hashlib.sha1(prose(k, 400).encode()).hexdigest() for k in range(40)}
+
+
 def test_pseudonyms_are_valid_linked_and_one_to_one(spark):
     values = ["4111 1111 1111 1111", "2024-02-29", "10.0.0.255", "jo.doe7@mail.example.com", "+1 (212) 555-0100", "123-45-6789", "password=abcd1234efgh"]
     kept = ["4111 1111 1111 1112", "2024-02-30", "300.1.1.1", "plain words 42"]
@@ -280,3 +291,24 @@ def test_shards_are_even_and_can_be_written(spark, tmp_path):
     assert sorted(map(len, slots.values())) == [25, 25, 25, 26] and all(sorted(s) == list(range(len(s))) for s in slots.values())
     hilbert_shards.write_shards(placed, str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 101
+
+
+def test_texts_with_a_common_beginning_get_cells_of_their_own(spark):
+    hosts = [f"https://example.org/{c}" for c in "abcd"]
+    rows = spark.createDataFrame([(hosts[k % 4],) for k in range(80)] + [(None,)], "url string")
+    cell = hilbert_shards.quantised(rows, ["url"])[0]
+    assert {r.url: r.cell for r in rows.select("url", cell.alias("cell")).collect()} == dict(zip([None, *hosts], (0, 0, 1, 2, 3), strict=True))
+
+
+def test_several_tasks_write_a_large_shard_in_order(spark, tmp_path):
+    placed = spark.range(60_000).selectExpr("id AS doc_id", "int(id div 50000) AS shard", "int(id % 50000) AS slot")
+    # Spark would give these few bytes to one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hilbert_shards.write_shards(placed.repartition(4), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "out" / "shard=0").glob("*.parquet"))
+    assert len(files) > 1
+    slots = [r.slot for file in files for r in spark.read.parquet(str(file)).collect()]
+    assert slots == list(range(50_000))

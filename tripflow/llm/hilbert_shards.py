@@ -71,22 +71,39 @@ def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*[F.lit(b) for b in reversed(range(bits))]), start, step)["place"]
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; of a text, its first seven bytes."""
-    if dict(df.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    first = F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(first), 14, "0"), 16, 10).cast("double")
+def _rows_before(numbered: DataFrame, rows: str) -> DataFrame:
+    """For each ``_part`` of a table in order: the sum of ``rows`` in the parts before it
+    (``_before``) and in all (``_total``). One row for each partition: small enough for a
+    single task."""
+    parts = numbered.groupBy("_part").agg(F.sum(rows).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    return parts.select("_part", before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+
+
+def _text_bounds(df: DataFrame, name: str, cells: int) -> list[str]:
+    """Texts that cut the column into at most ``cells`` runs of about equal row counts, each
+    run ending with a bound. Whole texts are compared, counted once for each different one."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_text")).agg(F.count("*").alias("_n"))
+    ordered = stored(counts.repartitionByRange("_text").withColumn("_part", F.spark_partition_id()), "text-order")
+    so_far = F.sum("_n").over(Window.partitionBy("_part").orderBy("_text")) + F.col("_before")
+    cell = F.call_function("div", so_far * cells, F.col("_total"))
+    placed = ordered.join(F.broadcast(_rows_before(ordered, "_n")), "_part").select("_text", cell.alias("_cell"))
+    return [r.bound for r in placed.where("_cell > 0").groupBy("_cell").agg(F.min("_text").alias("bound")).collect()]
 
 
 def quantised(df: DataFrame, columns: Sequence[str], bits: int = BITS) -> list[Column]:
     """Each column's cell number, with bounds at quantiles of the whole table. Nulls are
     in cell 0."""
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    bounds = df.agg(*[F.percentile_approx(_number(df, c), shares, 10_000).alias(f"q{k}") for k, c in enumerate(columns)]).first()
+    kinds, cells = dict(df.dtypes), 1 << bits
+    shares = [k / cells for k in range(1, cells)]
+    values = {c: F.col(c) if kinds[c] == "string" else F.col(c).cast("double") for c in columns}
+    numbers = [c for c in columns if kinds[c] != "string"]
+    found = df.agg(F.count("*"), *[F.percentile_approx(values[c], shares, 10_000).alias(f"q{k}") for k, c in enumerate(numbers)]).first()
+    bounds = {c: found[f"q{k}"] for k, c in enumerate(numbers)} | {
+        c: _text_bounds(df, c, cells) for c in columns if kinds[c] == "string"}
     return [
-        reduce(lambda a, b: a + b, [F.coalesce((_number(df, c) > q).cast("int"), F.lit(0)) for q in set(bounds[k] or [])], F.lit(0))
-        for k, c in enumerate(columns)
+        reduce(lambda a, b: a + b, [F.coalesce((values[c] > F.lit(q)).cast("int"), F.lit(0)) for q in sorted(set(bounds[c] or []))], F.lit(0))
+        for c in columns
     ]
 
 
@@ -103,12 +120,8 @@ def assign_shards(rows: DataFrame, columns: Sequence[str], tie: str, shards: int
     ordered = placed.repartitionByRange("_curve", tie).sortWithinPartitions("_curve", tie)
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     numbered = stored(ordered.select(*rows.columns, F.spark_partition_id().alias("_part"), within.alias("_row")), "curve-order")
-    # One row for each partition: small enough for a single task.
-    parts = numbered.groupBy("_part").agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
-    starts = parts.select("_part", before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_total"))
     return (
-        numbered.join(F.broadcast(starts), "_part")
+        numbered.join(F.broadcast(_rows_before(numbered.withColumn("_one", F.lit(1)), "_one")), "_part")
         .withColumn("shard", F.expr(f"int((_before + _row) * {shards} div _total)"))
         .withColumn("slot", F.expr(f"_before + _row - (shard * _total + {shards} - 1) div {shards}"))
         .select(*rows.columns, "shard", "slot")
@@ -116,8 +129,9 @@ def assign_shards(rows: DataFrame, columns: Sequence[str], tie: str, shards: int
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Writes one folder of Parquet files for each shard, in the order of the slots."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Writes one folder of Parquet files for each shard, in the order of the slots. Tasks
+    take equal runs of the slots, so several write a large shard."""
+    assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

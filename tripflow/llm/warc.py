@@ -31,9 +31,9 @@ from tripflow.workspace import new_folder
 LEAST_SHARED_BYTES = 1000
 #: A gap of at most this many bytes is read along with the ranges beside it.
 MAX_GAP = 64 * 1024
-#: Bytes fetched by one read, and the stretch of an archive that one task reads.
+#: Bytes fetched by one read, and the stretch of an archive that is read by the same task.
 MAX_READ = 8 * 1024 * 1024
-STRETCH = 64 * 1024 * 1024
+STRETCH = 16 * 1024 * 1024
 
 INDEX = "file string, offset long, length long, url string, digest string, page_id long, record_type string"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -181,14 +181,17 @@ def _reader(folder: str, columns: list[str]):
     return read
 
 
-def read_records(index: DataFrame, folder: str, columns: Iterable[str] = tuple(_RECORD_SCHEMA.names)) -> DataFrame:
+def read_records(index: DataFrame, folder: str, columns: Iterable[str] = tuple(_RECORD_SCHEMA.names),
+                 stretch: int = STRETCH) -> DataFrame:
     """The archived records that ``index`` rows point to, with the columns asked for.
 
-    Select index rows first, say by URL or digest; only their bytes are read.
+    Select index rows first, say by URL or digest; only their bytes are read. There is one
+    task for each ``stretch`` bytes of records, however few rows point to them.
     """
     columns = list(columns)
-    stretch = (F.col("offset") / STRETCH).cast("long").alias("stretch")
-    dealt = index.select("file", stretch, "offset", "length").repartition("file", "stretch")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // stretch)
+    place = F.call_function("div", F.col("offset"), F.lit(stretch)).alias("stretch")
+    dealt = index.select("file", place, "offset", "length").repartition(tasks, "file", "stretch")
     kinds = dict(map(str.split, RECORD.split(", ")))
     return (
         dealt.sortWithinPartitions("file", "offset")
