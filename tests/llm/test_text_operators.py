@@ -236,6 +236,38 @@ def test_wrapped_licence_notices_are_found(spark):
     assert licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "bsd"
 
 
+def test_licence_words_must_stand_together():
+    index = licences.TemplateIndex(licences.TEMPLATES, {})
+    for text, labels in {"We reserved all the seats. The rights of way were clear.": "", "All rights are reserved": "all-rights-reserved"}.items():
+        assert licences.scan_text(text, index)[5] == labels
+
+
+def test_filters_lose_no_template_of_any_length():
+    # Made-up notices of 1 to 300 words, hidden whole or with gaps in other words.
+    pick = random.Random(3)
+    lengths = (1, 2, 3, 8, 20, 60, 300)
+    templates = {f"t{n}": [prose(n, n)] for n in lengths}
+    texts = []
+    for k in range(60):
+        gaps = pick.choice([0, 0.1, 0.3])
+        kept = [w for w in templates[f"t{pick.choice(lengths)}"][0].split() if pick.random() >= gaps]
+        texts.append(" ".join([prose(1000 + k, pick.randrange(200)), *kept, prose(2000 + k, pick.randrange(200))]))
+    frequency = Counter(w for text in texts for w in set(licences.words_of(text)))
+    index = licences.TemplateIndex(templates, frequency)
+    found = 0
+    for text in texts:
+        words = licences.words_of(text)
+        expected = set()
+        for label, (notice,) in templates.items():
+            wanted = Counter(licences.words_of(notice))
+            reach = licences.reach_of(wanted.total())
+            if any((Counter(words[k : k + reach]) & wanted).total() >= 0.8 * wanted.total() for k in range(len(words))):
+                expected.add(label)
+        found += len(expected)
+        assert licences.scan_text(text, index)[5] == ",".join(sorted(expected))
+    assert found > 60
+
+
 def test_all_licences_of_a_block_are_found():
     index = licences.TemplateIndex(licences.TEMPLATES, {})
     for text, labels in {

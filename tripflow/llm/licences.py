@@ -5,7 +5,8 @@ templates of which it contains a large enough share. The join is exact and skips
 work by three filters. Words are ordered by their frequency in the whole corpus; a
 block can only match a template if it has one of the template's few rarest words (the
 prefix). It must also have enough words at all (length), and enough of the template's
-words must be left after the one that was found (position).
+words must be left after the one that was found (position). The words must then stand
+close together, so that common words strewn over a block don't make a notice.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 NAMES = frozenset([b"mit-", b"apache", b"by-", b"by-nc", b"by-sa", b"by-nd"])
 #: Share of a template's words that a block must contain.
 CONTAINMENT = 0.8
-#: Texts are cut into blocks of this many words, across line breaks; each starts half a
-#: block after the last. No template may be longer than half a block.
+#: Texts are cut into blocks of at least this many words, across line breaks; each starts half
+#: a block after the last. Long templates make longer blocks.
 BLOCK_WORDS = 64
 
 #: Bytes that make up words, A-Z as a-z; all others separate them.
@@ -52,6 +53,11 @@ _WORD_BYTES = bytes(
 )
 
 
+def reach_of(words: int) -> int:
+    """Within how many words a template of ``words`` words must stand: half as many again, and one."""
+    return words * 3 // 2 + 1
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
     return (text or "").encode().translate(_WORD_BYTES).split()
@@ -105,6 +111,22 @@ class Template:
             found += word in block
         return found if found >= self.needed else 0
 
+    def closest(self, block: list[bytes]) -> int:
+        """The most of the template's words that stand within its reach; 0 if too few."""
+        wanted = Counter(word for word, _ in self.words)
+        reach = reach_of(len(self.words))
+        held: Counter[bytes] = Counter()
+        common = most = 0
+        for at, word in enumerate(block):
+            if at >= reach and (gone := block[at - reach]) in wanted:
+                common -= held[gone] <= wanted[gone]
+                held[gone] -= 1
+            if word in wanted:
+                held[word] += 1
+                common += held[word] <= wanted[word]
+            most = max(most, common)
+        return most if most >= self.needed else 0
+
 
 class TemplateIndex:
     """Templates by the words of their prefixes."""
@@ -112,11 +134,13 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, list[str]], frequency: Mapping[bytes, int],
                  containment: float = CONTAINMENT) -> None:
         self.by_prefix: dict[bytes, list[Template]] = {}
+        self.block_words = BLOCK_WORDS
         for label, texts in templates.items():
             for text in texts:
                 found = _numbered(marked(words_of(text)))
-                if not 0 < len(found) <= BLOCK_WORDS // 2:
-                    raise ValueError(f"a template needs 1 to {BLOCK_WORDS // 2} words: {text!r}")
+                if not found:
+                    raise ValueError(f"a template needs a word: {text!r}")
+                self.block_words = max(self.block_words, 2 * reach_of(len(found)))
                 found.sort(key=lambda w: (frequency.get(w[0], 0), w))
                 needed = math.ceil(containment * len(found) - 1e-9)
                 template = Template(label, tuple(found), needed, frozenset(w for w in found if w[0] in NAMES))
@@ -134,14 +158,14 @@ class TemplateIndex:
                 if template in tried or len(block) < template.needed:
                     continue
                 tried.add(template)
-                if common := template.common(held):
+                if template.common(held) and (common := template.closest(block)):
                     shares[template.label] = max(shares.get(template.label, 0), common / len(template.words))
         return shares
 
 
-def blocks_of(words: list[bytes]) -> Iterator[list[bytes]]:
-    for k in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-        yield words[k : k + BLOCK_WORDS]
+def blocks_of(words: list[bytes], size: int) -> Iterator[list[bytes]]:
+    for k in range(0, max(1, len(words) - size // 2), size // 2):
+        yield words[k : k + size]
 
 
 def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[int, str]]:
@@ -166,7 +190,7 @@ def scan_text(text: str | None, index: TemplateIndex, phrases: Mapping[str, str]
     found: dict[str, float] = {}
     notice_words = marked(words)
     if not index.prefix_words.isdisjoint(notice_words):
-        for block in blocks_of(notice_words):
+        for block in blocks_of(notice_words, index.block_words):
             for label, share in index.matches(block).items():
                 found[label] = max(found.get(label, 0.0), share)
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
