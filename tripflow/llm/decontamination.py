@@ -24,7 +24,8 @@ MOST_BROADCAST_TEXTS = 2_000_000
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|min|h|days?|weeks?|years?|hours?|minutes?|seconds?|miles?|dollars?|euros?|percent"
 
 _NAME = "\u0002"
-_WINDOWS = rf"\S+(?: \S+){{{WINDOW - 1}}}"
+# Begins only where a word does, so that a very long word is read once, not from each of its characters.
+_WINDOWS = rf"(?<!\S)\S++(?: \S++){{{WINDOW - 1}}}"
 
 
 def plain_words(text: Column) -> Column:
@@ -36,8 +37,8 @@ def plain_words(text: Column) -> Column:
 
 def template(words: Column) -> Column:
     """Plain words with placeholders for numbers, units after a number, and names."""
-    typed = F.regexp_replace(words, rf"(\d\S*) (?:{UNITS})(?= |$)", "$1 <unit>")
-    typed = F.regexp_replace(typed, r"\d\S*", "<number>")
+    typed = F.regexp_replace(words, r"\d\S*", "<number>")
+    typed = F.regexp_replace(typed, rf"<number> (?:{UNITS})(?= |$)", "<number> <unit>")
     return F.when(words.rlike(rf"[\d{_NAME}]"), F.regexp_replace(typed, rf"{_NAME}\S+", "<name>")).otherwise(words)
 
 
