@@ -8,12 +8,14 @@ is an ordinary row. Timestamps are read in UTC.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.functions.time import CSV_TIMESTAMP_FORMAT
 from tripflow.operators.transform import DECIMAL_PATTERN, INTEGER_PATTERN, set_file_count
+from tripflow.workspace import new_folder
 
 # Lines the CSV reader skips: empty or only characters up to U+0020.
 _BLANK_LINE = r"^[\x00-\x20]*$"
@@ -111,6 +113,31 @@ def write_lines(df: DataFrame, path: str, files: int | None = None, mode: str =
     set_file_count(df, files).write.mode(mode).text(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def _in_one_partition(df: DataFrame) -> DataFrame:
+    """``df`` for a single writer. All tasks first store its rows as Parquet in the working
+    folder, since compressed columns are much smaller than the same rows in a shuffle."""
+    parts = new_folder(df.sparkSession, "parquet-parts")
+    df.write.option("compression", "zstd").parquet(parts)
+    return df.sparkSession.read.schema(df.schema).parquet(parts).coalesce(1)
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
-    """Parquet; by default it fails rather than overwrite an existing folder."""
-    set_file_count(df, files).write.mode(mode).parquet(path)
+    """Parquet; by default it fails rather than overwrite an existing folder.
+
+    A single file is put together from parts, which stay in the working folder.
+    """
+    if files != 1:
+        df = set_file_count(df, files)
+    elif mode in ("overwrite", "append") or not _exists(df.sparkSession, path):
+        df = _in_one_partition(df)
+    df.write.mode(mode).parquet(path)
